@@ -130,10 +130,15 @@ def half_up_ratio(num: str | Column, den: str | Column, scale: int, dtype: str)
     return (signed.cast("decimal(38,0)") / F.lit(factor)).cast(dtype)
 
 
+def int_div(num: str | Column, den: str | Column) -> Column:
+    """Integer division truncated toward zero, as SQL `div` (exact for longs)."""
+    num, den = _c(num), _c(den)
+    return ((num - num % den) / den).cast("bigint")
+
+
 def wall_seconds(ts: str | Column, te: str | Column) -> Column:
     """Wall-clock seconds of a play: (te - ts) / 1000, truncated toward zero."""
-    diff = _c(te) - _c(ts)
-    return F.when(diff >= 0, F.floor(diff / 1000)).otherwise(-F.floor(-diff / 1000)).cast("bigint")
+    return int_div(_c(te) - _c(ts), F.lit(1000))
 
 
 def percent_text(num: str | Column, den: str | Column) -> Column:

@@ -27,3 +27,12 @@ def latest_day(df: DataFrame, col: str = "dt") -> str | None:
 def days(df: DataFrame, col: str = "dt") -> list[str]:
     """All days present, ascending (a calendar: at most one value per day)."""
     return [r[0] for r in df.select(col).distinct().orderBy(col).collect()]
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A glob naming exactly one table's files, for `readStream`.
+
+    A file stream source needs a folder or a glob; the bracket matches the
+    table's own name only, whether the table is one file or a folder of files.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
