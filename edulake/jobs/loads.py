@@ -115,6 +115,15 @@ load_qz_course = _snapshot_parse(specs.QZ_COURSE)
 load_qz_paper = _snapshot_parse(specs.QZ_PAPER)
 load_qz_question = _snapshot_parse(specs.QZ_QUESTION)
 load_qz_question_type = _snapshot_parse(specs.QZ_QUESTION_TYPE)
+load_qz_chapter_list = _snapshot_parse(specs.QZ_CHAPTER_LIST)
+load_qz_site_course = _snapshot_parse(specs.QZ_SITE_COURSE)
+load_qz_course_edusubject = _snapshot_parse(specs.QZ_COURSE_EDUSUBJECT)
+load_qz_website = _snapshot_parse(specs.QZ_WEBSITE)
+load_qz_major = _snapshot_parse(specs.QZ_MAJOR)
+load_qz_business = _snapshot_parse(specs.QZ_BUSINESS)
+load_qz_paper_view = _snapshot_parse(specs.QZ_PAPER_VIEW)
+load_qz_center_paper = _snapshot_parse(specs.QZ_CENTER_PAPER)
+load_qz_center = _snapshot_parse(specs.QZ_CENTER)
 
 
 def json_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
