@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edulake.plans import detail
 from edulake.sinks.warehouse import Warehouse
@@ -18,16 +19,33 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        """The raw table, read once per job (one footer read, one file listing)."""
+        if name not in self._raw:
+            self._raw[name] = read_table(self.spark, self.data_dir, name)
+        return self._raw[name]
 
     @property
     def log_lines(self) -> DataFrame:
         return self.raw("log_lines")
 
-    def log(self, spec: specs.LogSpec, day: str | None = None) -> DataFrame:
-        return detail.load_json_log(self.log_lines, spec, day)
+    def log(self, spec: specs.LogSpec, day: str | None = None, lines: DataFrame | None = None) -> DataFrame:
+        return detail.load_json_log(self.log_lines if lines is None else lines, spec, day)
+
+    def catalog_lines(self, lognames: list[str], day: str | None = None) -> DataFrame:
+        """The raw lines of some catalog logs (of one day), kept in memory.
+
+        The catalog logs describe courses, papers and questions; they do not
+        grow with the learner data, so holding one day of them is cheap, and
+        every snapshot of the day is then parsed from memory instead of
+        rescanning the log table once per snapshot.
+        """
+        df = self.log_lines.where(F.col("logname").isin(lognames))
+        if day is not None:
+            df = df.where(F.col("dt") == day)
+        return df.persist()
 
     # typed detail forms of the fact logs
     @property

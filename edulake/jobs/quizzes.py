@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from edulake.jobs.common import Inputs, context
 from edulake.plans import quizzes as Q
 from edulake.sinks.warehouse import Warehouse
+from edulake.sources import specs
 
 
 def _snapshots(inputs: Inputs, day: str) -> Q.Snapshots:
-    return Q.Snapshots(inputs.log, day)
+    """The day's quiz snapshots, all parsed from one in-memory read of the day's lines."""
+    lines = inputs.catalog_lines([s.logname for s in specs.QUIZ_DIMENSIONS], day)
+    return Q.Snapshots(lambda spec, d: inputs.log(spec, d, lines), day)
 
 
 def _dimension_job(build, table: str):
@@ -120,7 +123,8 @@ def paper_averages_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     is one plan instead of one job per day.
     """
     inputs, wh = context(spark, data_dir)
-    dims = Q.Dimensions.build(Q.Snapshots(lambda spec, _day: inputs.log(spec), None))
+    lines = inputs.catalog_lines([s.logname for s in specs.QUIZ_DIMENSIONS])
+    dims = Q.Dimensions.build(Q.Snapshots(lambda spec, _day: inputs.log(spec, None, lines), None))
     report = Q.paper_averages(Q.answer_detail(inputs.answers, dims, None))
     wh.replace_partitions(report, "ads_paper_avgtimeandscore")
     answer_days = inputs.raw("qz_answer_log").select("dt").distinct()

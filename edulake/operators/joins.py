@@ -26,6 +26,19 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df, False
 
 
+def checked_broadcast_many(dfs: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS
+                           ) -> list[tuple[DataFrame, bool]]:
+    """`checked_broadcast` for several sides with one counting job."""
+    if not dfs:
+        return []
+    counts = [df.limit(max_rows + 1).groupBy().count().withColumn("_i", F.lit(i)) for i, df in enumerate(dfs)]
+    union = counts[0]
+    for c in counts[1:]:
+        union = union.unionByName(c)
+    sizes = {r["_i"]: r["count"] for r in union.collect()}
+    return [(F.broadcast(df), True) if sizes.get(i, 0) <= max_rows else (df, False) for i, df in enumerate(dfs)]
+
+
 def salted_left_join(big: DataFrame, small: DataFrame, keys: list[str], salts: int,
                      salt_from: list[str] | None = None) -> DataFrame:
     """`big` left-joined to `small` on `keys`, with each key split `salts` ways.

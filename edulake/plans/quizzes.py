@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edulake.functions import columns as C
+from edulake.operators.joins import checked_broadcast_many
 from edulake.operators.ranking import rows_with_top_values
 from edulake.sources import specs
 
@@ -189,7 +190,11 @@ DETAIL_COLUMNS = [
 
 
 class Dimensions:
-    """The five dimensions of one day, built once and shared by the detail join."""
+    """The five dimensions of one day, built once and shared by the detail join.
+
+    Each is joined to the answers by broadcast after a row-count check, so the
+    answer fact is read once and never shuffled for them.
+    """
 
     def __init__(self, chapter: DataFrame, course: DataFrame, major: DataFrame, paper: DataFrame,
                  question: DataFrame):
@@ -245,6 +250,8 @@ def answer_detail(answers: DataFrame, dims: Dimensions, day: str | None) -> Data
         ("vanalysisaddr", "question_vanalysisaddr"), ("difficulty", "question_difficulty"), "quesskill",
         "vdeoaddr", ("description", "question_description"), ("splitscoretype", "question_splitscoretype"),
         "dn"] + snap.extra)
+    course, chapter, major, paper, question = [
+        d for d, _ in checked_broadcast_many([course, chapter, major, paper, question])]
     out = snap.dated(a.join(course, snap.keys("sitecourseid"))
            .join(chapter, snap.keys("chapterid"))
            .join(major, snap.keys("majorid"))
