@@ -13,30 +13,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows above which a lookup side is not broadcast (a few hundred MB at most).
+# Bounds above which a lookup side is not broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+def _size_probe(df: DataFrame, max_rows: int) -> DataFrame:
+    """Rows and JSON bytes of at most max_rows + 1 rows of `df` (stops early)."""
+    row_bytes = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    return df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes).alias("bytes"))
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
     """(side, broadcast?) - the side hinted for broadcast when it has at most
-    `max_rows` rows. The count stops early: it reads at most max_rows + 1 rows."""
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(df), True
-    return df, False
+    `max_rows` rows and `max_bytes` bytes (as JSON text, an upper estimate of
+    its in-memory size); otherwise unchanged, for a shuffle join."""
+    return checked_broadcast_many([df], max_rows, max_bytes)[0]
 
 
-def checked_broadcast_many(dfs: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS
-                           ) -> list[tuple[DataFrame, bool]]:
+def checked_broadcast_many(dfs: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS,
+                           max_bytes: int = DEFAULT_BROADCAST_BYTES) -> list[tuple[DataFrame, bool]]:
     """`checked_broadcast` for several sides with one counting job."""
     if not dfs:
         return []
-    counts = [df.limit(max_rows + 1).groupBy().count().withColumn("_i", F.lit(i)) for i, df in enumerate(dfs)]
-    union = counts[0]
-    for c in counts[1:]:
-        union = union.unionByName(c)
-    sizes = {r["_i"]: r["count"] for r in union.collect()}
-    return [(F.broadcast(df), True) if sizes.get(i, 0) <= max_rows else (df, False) for i, df in enumerate(dfs)]
+    probes = [_size_probe(df, max_rows).withColumn("_i", F.lit(i)) for i, df in enumerate(dfs)]
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionByName(p)
+    sizes = {r["_i"]: (r["rows"], r["bytes"] or 0) for r in union.collect()}
+    out = []
+    for i, df in enumerate(dfs):
+        rows, size = sizes.get(i, (0, 0))
+        small = rows <= max_rows and size <= max_bytes
+        out.append((F.broadcast(df), True) if small else (df, False))
+    return out
 
 
 def salted_left_join(big: DataFrame, small: DataFrame, keys: list[str], salts: int,
