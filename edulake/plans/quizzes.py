@@ -23,8 +23,8 @@ from edulake.sources import specs
 
 
 def _pick(df: DataFrame, cols: list[str | tuple[str, str]]) -> DataFrame:
-    """Select columns, renaming (source, alias) pairs."""
-    return df.select(*[F.col(c[0]).alias(c[1]) if isinstance(c, tuple) else F.col(c) for c in cols])
+    """Select columns, renaming (source, alias) pairs (one planner call)."""
+    return df.selectExpr(*[f"`{c[0]}` AS `{c[1]}`" if isinstance(c, tuple) else f"`{c}`" for c in cols])
 
 
 class Snapshots:

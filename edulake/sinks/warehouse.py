@@ -87,16 +87,25 @@ class Warehouse:
 
     # -- plain partitioned tables -------------------------------------------------
 
-    def replace_partitions(self, df: DataFrame, table: str, partition_cols=("dt", "dn")) -> None:
-        """Overwrite only the partitions present in `df`; keep all others."""
+    def replace_partitions(self, df: DataFrame, table: str, partition_cols=("dt", "dn"),
+                           compression: str | None = None, max_records_per_file: int | None = None) -> None:
+        """Overwrite only the partitions present in `df`; keep all others.
+
+        `compression` (e.g. snappy, zstd, gzip) and `max_records_per_file`
+        control the file format and size of the written partitions.
+        """
         cols = list(partition_cols)
-        (
+        writer = (
             df.hint("rebalance", *cols)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*cols)
-            .parquet(self.path(table))
         )
+        if compression:
+            writer = writer.option("compression", compression)
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", max_records_per_file)
+        writer.parquet(self.path(table))
 
     def append(self, df: DataFrame, table: str, partition_cols=("dt", "dn")) -> None:
         """Append into dynamic partitions (a rerun duplicates: prefer replace)."""

@@ -35,44 +35,52 @@ def is_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
-def _typed(kind: str, raw: Column) -> Column:
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _typed_sql(kind: str, raw: str) -> str:
+    """SQL text of one typed field (see `specs` for the kinds)."""
+    blank = f"({raw} IS NULL OR trim({raw}) = '')"
     if kind == "int":
-        return C.json_int(raw)
+        return f"CASE WHEN {blank} THEN 0L ELSE try_cast({raw} AS BIGINT) END"
     if kind == "text":
         return raw
     if kind == "dec1":
-        return F.when(F.trim(raw) == "", F.lit(None)).otherwise(raw).try_cast(C.SCORE_TYPE)
+        return f"try_cast({raw} AS {C.SCORE_TYPE})"
     if kind == "dec1z":
-        return C.score_or_zero(raw)
+        return f"CASE WHEN {blank} THEN CAST(0 AS {C.SCORE_TYPE}) ELSE try_cast({raw} AS {C.SCORE_TYPE}) END"
     if kind == "bigint":
-        return C.text_to_bigint(raw)
+        return f"try_cast({raw} AS BIGINT)"
     if kind == "money":
-        return C.text_to_decimal(raw, C.MONEY_TYPE)
+        return f"try_cast({raw} AS {C.MONEY_TYPE})"
     raise ValueError(f"unknown field kind {kind!r}")
 
 
+def _field_sql(keys: tuple[str, ...], kind: str) -> str:
+    raw = f"j.{_q(keys[-1])}"
+    for key in reversed(keys[:-1]):
+        raw = f"CASE WHEN array_contains(present_keys, '{key}') THEN j.{_q(key)} ELSE {raw} END"
+    return _typed_sql(kind, raw)
+
+
 def parse_log(lines: DataFrame, spec: LogSpec, day: str | None = None) -> DataFrame:
     """Typed rows of one raw log: one row per accepted line, repeats kept.
 
     `lines` has columns (logname, dt, line). `day` keeps only that file day; the
-    filter is on plain columns, so it reaches the Parquet scan.
+    filter is on plain columns, so it reaches the Parquet scan. The projection
+    is built as SQL text, so a spec of any width is one call to the planner.
     """
     cond = F.col("logname") == spec.logname
     if day is not None:
         cond = cond & (F.col("dt") == day)
     keys = sorted({k for f in spec.fields for k in f.source_keys})
-    multi = [f for f in spec.fields if len(f.source_keys) > 1]
+    multi = any(len(f.source_keys) > 1 for f in spec.fields)
     cols = [parsed_object(F.col("line"), keys).alias("j")]
     if multi:
         cols.append(F.json_object_keys("line").alias("present_keys"))
     parsed = lines.where(cond).select(*cols).where(is_object(F.col("j")))
-    out = []
-    for f in spec.fields:
-        raw = F.col("j")[f.source_keys[-1]]
-        for key in reversed(f.source_keys[:-1]):
-            raw = F.when(F.array_contains(F.col("present_keys"), key), F.col("j")[key]).otherwise(raw)
-        out.append(_typed(f.kind, raw).alias(f.name))
-    return parsed.select(*out)
+    return parsed.selectExpr(*[f"{_field_sql(f.source_keys, f.kind)} AS {_q(f.name)}" for f in spec.fields])
 
 
 def json_rejects(lines: DataFrame, day: str | None = None, lognames: list[str] | None = None) -> DataFrame:

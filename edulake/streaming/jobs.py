@@ -40,7 +40,23 @@ DEFAULT_DEDUP_DELAY = "2 days"
 
 def read_topic(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
                ) -> DataFrame:
-    """A stream over a file-based topic, oldest files first."""
+    """A stream of topic messages (topic, kafka_partition, kafka_offset, value,
+    arrival_ts), oldest first.
+
+    `path` is a folder or glob of Parquet files with those columns, or
+    `kafka://host:port/topic1,topic2` to subscribe from the earliest offsets
+    (the Kafka connector must be on the classpath); `max_files_per_trigger`
+    then caps the records per micro-batch instead.
+    """
+    if path.startswith("kafka://"):
+        servers, topics = path.removeprefix("kafka://").split("/", 1)
+        reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+                  .option("subscribe", topics).option("startingOffsets", "earliest"))
+        if max_files_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_files_per_trigger)
+        return reader.load().select(
+            "topic", F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
+            F.col("value").cast("string").alias("value"), F.col("timestamp").alias("arrival_ts"))
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -180,8 +196,8 @@ def _video_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     intervals, d_total, d_effect, d_complete = video_state.fold(intervals, plays)
     total, effect, complete = total + d_total, effect + d_effect, complete + d_complete
     state.update((intervals, total, effect, complete))
-    yield pd.DataFrame([{"userid": key[0], "cwareid": key[1], "videoid": key[2], "totaltime": total,
-                         "effecttime": effect, "completetime": complete, "intervals": intervals}])
+    yield pd.DataFrame({"userid": [key[0]], "cwareid": [key[1]], "videoid": [key[2]], "totaltime": [total],
+                        "effecttime": [effect], "completetime": [complete], "intervals": [intervals]})
 
 
 def _intervals_column(text: str) -> F.Column:

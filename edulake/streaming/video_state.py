@@ -56,20 +56,22 @@ def fold(stored: str | None, plays: pd.DataFrame) -> tuple[str, int, int, int]:
     """
     ts = plays["ts"].to_numpy(np.int64)
     te = plays["te"].to_numpy(np.int64)
+    ps_all = plays["ps"].to_numpy(np.int64)
+    pe_all = plays["pe"].to_numpy(np.int64)
     diff = te - ts
     wall = np.sign(diff) * (np.abs(diff) // 1000)
     total = int(wall.sum())
-    s0, e0 = decode(stored)
-    valid = plays["pe"].to_numpy(np.int64) > plays["ps"].to_numpy(np.int64)
+    valid = pe_all > ps_all
     if not valid.any():
-        return encode(s0, e0), total, 0, 0
-    v = plays[valid].assign(wall=wall[valid]).sort_values(["ps", "pe", "ts", "te"], kind="mergesort")
-    ps, pe, w = v["ps"].to_numpy(np.int64), v["pe"].to_numpy(np.int64), v["wall"].to_numpy(np.int64)
-    prev_max = np.concatenate([[np.iinfo(np.int64).min], np.maximum.accumulate(pe)[:-1]])
-    seg_lo = np.maximum(ps, prev_max)
-    seg_len = np.clip(pe - seg_lo, 0, None)
-    seg_lo = np.minimum(seg_lo, pe)
-    new = seg_len - (_covered_below(s0, e0, pe) - _covered_below(s0, e0, seg_lo))
+        return (stored or ""), total, 0, 0
+    s0, e0 = decode(stored)
+    order = np.lexsort((te[valid], ts[valid], pe_all[valid], ps_all[valid]))
+    ps, pe, w = ps_all[valid][order], pe_all[valid][order], wall[valid][order]
+    prev_max = np.empty_like(pe)
+    prev_max[0] = np.iinfo(np.int64).min
+    prev_max[1:] = np.maximum.accumulate(pe)[:-1]
+    seg_lo = np.minimum(np.maximum(ps, prev_max), pe)
+    new = (pe - seg_lo) - (_covered_below(s0, e0, pe) - _covered_below(s0, e0, seg_lo))
     prod = w * new
     effect = np.sign(prod) * (np.abs(prod) // (pe - ps))
     s1, e1 = merge(np.concatenate([s0, ps]), np.concatenate([e0, pe]))
