@@ -24,7 +24,7 @@ QUARANTINE = "quarantine_json_lines"
 
 def _write_dimension(wh: Warehouse, df: DataFrame, spec: specs.LogSpec) -> DataFrame:
     if spec.dated:
-        wh.replace_partitions(df, spec.table)
+        wh.replace_partitions(df, spec.table, compact=True)
     else:
         wh.replace_table(df, spec.table, ("dn",))
     return wh.read(spec.table).select(*spec.columns)
@@ -130,7 +130,7 @@ def json_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every raw line that is not a JSON object, all logs and days."""
     inputs, wh = context(spark, data_dir)
     rejects = json_rejects(inputs.log_lines)
-    wh.replace_partitions(rejects, QUARANTINE, ("logname", "dt"))
+    wh.replace_partitions(rejects, QUARANTINE, ("logname", "dt"), compact=True)
     return wh.read(QUARANTINE).select("logname", "dt", "line")
 
 
@@ -170,7 +170,7 @@ def member_detail_load(spark: SparkSession, data_dir: str, day: str | None = Non
         wh.replace_table(inputs.log(spec), spec.table, ("dn",))
     lognames = [s.logname for s in dims]
     rejects = json_rejects(inputs.log_lines, lognames=lognames)
-    wh.replace_partitions(rejects, QUARANTINE, ("logname", "dt"))
+    wh.replace_partitions(rejects, QUARANTINE, ("logname", "dt"), compact=True)
     counts = line_counts(inputs.log_lines, lognames=lognames).cache()
     rows = [(t, df, None) for t, df in typed.items()] + [(s.table, None, s.logname) for s in dims]
     manifest = _manifest(spark, rows, counts, "target").collect()
@@ -183,11 +183,11 @@ def quiz_detail_load(spark: SparkSession, data_dir: str, day: str | None = None)
     inputs, wh = context(spark, data_dir)
     day = day or inputs.quiz_day
     for spec in specs.QUIZ_DIMENSIONS:
-        wh.replace_partitions(inputs.log(spec, day), spec.table)
+        wh.replace_partitions(inputs.log(spec, day), spec.table, compact=True)
     answers = detail.load_qz_answer(inputs.raw("qz_answer_log").where(F.col("dt") == day))
     wh.replace_partitions(answers, "dwd_qz_member_paper_question")
     lognames = [s.logname for s in specs.QUIZ_DIMENSIONS]
-    wh.replace_partitions(json_rejects(inputs.log_lines, day, lognames), QUARANTINE, ("logname", "dt"))
+    wh.replace_partitions(json_rejects(inputs.log_lines, day, lognames), QUARANTINE, ("logname", "dt"), compact=True)
     counts = line_counts(inputs.log_lines, day, lognames).cache()
     rows = [(s.logname, None, s.logname) for s in specs.QUIZ_DIMENSIONS] + [("qz_answer_log", answers, None)]
     manifest = _manifest(spark, rows, counts, "logname").collect()
@@ -202,13 +202,13 @@ def sales_detail_load(spark: SparkSession, data_dir: str, day: str | None = None
     sale = inputs.log(specs.SALE_COURSE, day)
     pay = detail.load_course_pay(inputs.raw("course_pay_log").where(F.col("dt") == day))
     cart = detail.load_course_shopping_cart(inputs.raw("course_cart_log").where(F.col("dt") == day))
-    wh.replace_partitions(sale, "dwd_sale_course")
+    wh.replace_partitions(sale, "dwd_sale_course", compact=True)
     wh.replace_partitions(pay, "dwd_course_pay")
     wh.replace_partitions(cart, "dwd_course_shopping_cart")
     wh.write_bucketed(pay, "dwd_course_pay_bucketed", "orderid", 10)
     wh.write_bucketed(cart, "dwd_course_shopping_cart_bucketed", "orderid", 10)
     lognames = [specs.SALE_COURSE.logname]
-    wh.replace_partitions(json_rejects(inputs.log_lines, day, lognames), QUARANTINE, ("logname", "dt"))
+    wh.replace_partitions(json_rejects(inputs.log_lines, day, lognames), QUARANTINE, ("logname", "dt"), compact=True)
     counts = line_counts(inputs.log_lines, day, lognames).cache()
     rows = [("dwd_sale_course", None, specs.SALE_COURSE.logname), ("dwd_course_pay", pay, None),
             ("dwd_course_shopping_cart", cart, None)]

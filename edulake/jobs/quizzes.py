@@ -22,7 +22,7 @@ def _dimension_job(build, table: str):
         inputs, wh = context(spark, data_dir)
         day = day or inputs.quiz_day
         df = build(_snapshots(inputs, day))
-        wh.replace_partitions(df, table)
+        wh.replace_partitions(df, table, compact=True)
         return wh.read_partition(table, dt=day).select(*df.columns)
     return run
 
@@ -51,7 +51,7 @@ def build_wide(inputs: Inputs, wh: Warehouse, day: str) -> DataFrame:
     broadcasts them); returns the detail as written."""
     dims = Q.Dimensions.build(_snapshots(inputs, day))
     for attr, table in DIMENSION_TABLES.items():
-        wh.replace_partitions(getattr(dims, attr), table)
+        wh.replace_partitions(getattr(dims, attr), table, compact=True)
     written = Q.Dimensions(*[wh.read_partition(t, dt=day) for t in DIMENSION_TABLES.values()])
     wh.replace_partitions(Q.answer_detail(inputs.answers, written, day), DETAIL)
     return wh.read_partition(DETAIL, dt=day).select(*Q.DETAIL_COLUMNS)

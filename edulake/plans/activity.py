@@ -215,10 +215,14 @@ def province_totals(views_with_province: DataFrame) -> DataFrame:
 
 
 def top_provinces(totals: DataFrame, k: int = 3) -> DataFrame:
-    """The k provinces with most views, ties by province (binary order)."""
-    w = Window.orderBy(F.col("num").desc(), F.col("province").asc())
-    return totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k) \
-        .select("rank", "province", "num")
+    """The k provinces with most views, ties by province (binary order).
+
+    Order-by-limit runs as a top-k in every task; only the k survivors are
+    numbered, so no window ever sees all provinces in one partition.
+    """
+    order = [F.col("num").desc(), F.col("province").asc()]
+    top = totals.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select("rank", "province", "num")
 
 
 # -- video plays -------------------------------------------------------------------------------

@@ -9,9 +9,11 @@
   the newest complete one. It is how a job cuts lineage or replaces a table it
   is still reading.
 
-Writes go through a `rebalance` hint on the partition columns: AQE then sizes
-the output files and splits a skewed partition, instead of one task per day
-writing everything (the small-files and `coalesce(1)` problems).
+Small tables can be written through a `rebalance` hint on the partition
+columns (`compact=True`): AQE then sizes the output files, instead of every
+task leaving a tiny file per partition, and never funnels a day into one task
+as `coalesce(1)` would. Large tables are written by the tasks that computed
+them, without that extra shuffle.
 """
 
 from __future__ import annotations
@@ -79,25 +81,33 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def lineage(self) -> str:
-        return lineage_dir(self.spark, f"{self.root}/_lineage")
+        """This warehouse's folder under `spark.checkpoint.dir` (set to a folder
+        of the warehouse only when the session names none)."""
+        base = lineage_dir(self.spark, f"{self.root}/_lineage")
+        return f"{base}/edulake_{self._tag}"
 
     def checkpoint(self, name: str) -> str:
-        """Checkpoint location of a streaming job."""
-        return f"{self.root}/_streams/{name}"
+        """Checkpoint location of a streaming job, in the shared checkpoint folder."""
+        return f"{self.lineage()}/streams/{name}"
 
     # -- plain partitioned tables -------------------------------------------------
 
-    def replace_partitions(self, df: DataFrame, table: str, partition_cols=("dt", "dn"),
+    def replace_partitions(self, df: DataFrame, table: str, partition_cols=("dt", "dn"), compact: bool = False,
                            compression: str | None = None, max_records_per_file: int | None = None) -> None:
         """Overwrite only the partitions present in `df`; keep all others.
 
+        `compact` first rebalances rows on the partition columns so each
+        partition gets a few files of AQE's advisory size: right for small
+        tables written from many tasks, wrong for large ones, where the
+        extra shuffle of everything costs more than the files it saves.
         `compression` (e.g. snappy, zstd, gzip) and `max_records_per_file`
         control the file format and size of the written partitions.
         """
         cols = list(partition_cols)
+        if compact:
+            df = df.hint("rebalance", *cols)
         writer = (
-            df.hint("rebalance", *cols)
-            .write.mode("overwrite")
+            df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*cols)
         )
@@ -110,7 +120,7 @@ class Warehouse:
     def append(self, df: DataFrame, table: str, partition_cols=("dt", "dn")) -> None:
         """Append into dynamic partitions (a rerun duplicates: prefer replace)."""
         cols = list(partition_cols)
-        df.hint("rebalance", *cols).write.mode("append").partitionBy(*cols).parquet(self.path(table))
+        df.write.mode("append").partitionBy(*cols).parquet(self.path(table))
 
     def replace_table(self, df: DataFrame, table: str, partition_cols=("dn",)) -> None:
         """Overwrite a whole table (undated dimensions)."""

@@ -75,3 +75,11 @@ def test_bucketed_cart_payment_join_has_no_shuffle(spark, sf001, scratch):
     finally:
         spark.conf.unset("spark.sql.requireAllClusterKeysForCoPartition")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_top_paying_members_limit_runs_before_the_shuffle(spark, sf001):
+    i = Inputs(spark, sf001)
+    wide = M.member_wide(i.members, i.regtypes, i.log(specs.BASE_AD), i.log(specs.BASE_WEBSITE),
+                         i.member_payments, i.log(specs.VIP_LEVEL), i.member_day)
+    text = plan(M.top_paying_members(wide))
+    assert "WindowGroupLimit" in text
