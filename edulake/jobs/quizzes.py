@@ -69,21 +69,30 @@ def _detail(inputs: Inputs, day: str) -> DataFrame:
     return Q.answer_detail(inputs.answers, Q.Dimensions.build(_snapshots(inputs, day)), day)
 
 
-def _report_job(report, table: str):
+def _report_job(report, table: str, two_pass_columns: list[str] | None = None):
     def run(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
         inputs, wh = context(spark, data_dir)
         day = day or inputs.quiz_day
-        df = report(_detail(inputs, day))
+        detail = _detail(inputs, day)
+        if two_pass_columns:
+            # The report reads its rows twice (rank the distinct scores, then
+            # join the winners back); keep the narrow rows instead of joining
+            # the dimensions twice.
+            detail = detail.select(*two_pass_columns).persist()
+        df = report(detail)
         wh.replace_partitions(df, table)
+        if two_pass_columns:
+            detail.unpersist()
         return wh.read_partition(table, dt=day).select(*df.columns)
     return run
 
 
+_RANK_INPUT = [c for c in Q.RANKED_COLUMNS if c != "rk"]
 paper_score_range = _report_job(Q.paper_score_range, "ads_paper_maxdetail")
 paper_score_range.__doc__ = "Highest and lowest score per paper view for the day."
-paper_top_scores = _report_job(Q.paper_top_scores, "ads_top3_userdetail")
+paper_top_scores = _report_job(Q.paper_top_scores, "ads_top3_userdetail", _RANK_INPUT)
 paper_top_scores.__doc__ = "Detail rows holding a paper view's three highest distinct scores."
-paper_bottom_scores = _report_job(Q.paper_bottom_scores, "ads_low3_userdetail")
+paper_bottom_scores = _report_job(Q.paper_bottom_scores, "ads_low3_userdetail", _RANK_INPUT)
 paper_bottom_scores.__doc__ = "Detail rows holding a paper view's three lowest distinct scores."
 paper_score_segments = _report_job(Q.paper_score_segments, "ads_paper_scoresegment_user")
 paper_score_segments.__doc__ = "User ids per paper view and score band."
