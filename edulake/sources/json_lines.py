@@ -5,7 +5,8 @@ carries Spark's corrupt-record column. A line is accepted when the struct is
 not NULL (blank lines give NULL) and the corrupt-record column is NULL (arrays,
 strings, numbers, `null`, truncated text and trailing commas fill it). The same
 test drives the loads and the quarantine, so accepted and rejected lines of a
-log always add up to all of its lines.
+log always add up to all of its lines. Text after a complete object is
+rejected too.
 """
 
 from __future__ import annotations
@@ -30,9 +31,13 @@ def parsed_object(line: Column, keys: list[str]) -> Column:
     return F.from_json(line, _schema(keys), _OPTIONS)
 
 
-def is_object(parsed: Column) -> Column:
-    """True when the parsed line was a well-formed JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+def is_object(parsed: Column, line: Column) -> Column:
+    """True when the line is one well-formed JSON object.
+
+    The parser stops after the first complete value, so text after the object
+    (`{"a":1} x`) is caught by requiring the trimmed line to end with `}`.
+    """
+    return parsed.isNotNull() & parsed[CORRUPT].isNull() & F.rtrim(line).endswith("}")
 
 
 def _q(name: str) -> str:
@@ -79,7 +84,7 @@ def parse_log(lines: DataFrame, spec: LogSpec, day: str | None = None) -> DataFr
     cols = [parsed_object(F.col("line"), keys).alias("j")]
     if multi:
         cols.append(F.json_object_keys("line").alias("present_keys"))
-    parsed = lines.where(cond).select(*cols).where(is_object(F.col("j")))
+    parsed = lines.where(cond).select(*cols, "line").where(is_object(F.col("j"), F.col("line")))
     return parsed.selectExpr(*[f"{_field_sql(f.source_keys, f.kind)} AS {_q(f.name)}" for f in spec.fields])
 
 
@@ -90,7 +95,7 @@ def json_rejects(lines: DataFrame, day: str | None = None, lognames: list[str] |
         df = df.where(F.col("dt") == day)
     if lognames is not None:
         df = df.where(F.col("logname").isin(lognames))
-    return df.where(~F.coalesce(is_object(parsed_object(F.col("line"), [])), F.lit(False))).select(
+    return df.where(~F.coalesce(is_object(parsed_object(F.col("line"), []), F.col("line")), F.lit(False))).select(
         "logname", "dt", "line"
     )
 
@@ -102,7 +107,7 @@ def line_counts(lines: DataFrame, day: str | None = None, lognames: list[str] |
         df = df.where(F.col("dt") == day)
     if lognames is not None:
         df = df.where(F.col("logname").isin(lognames))
-    ok = F.coalesce(is_object(parsed_object(F.col("line"), [])), F.lit(False))
+    ok = F.coalesce(is_object(parsed_object(F.col("line"), []), F.col("line")), F.lit(False))
     return df.groupBy("logname").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(~ok).alias("rows_rejected"),

@@ -24,12 +24,12 @@ def lines(spark, logname, *texts):
 
 def test_json_ints_default_to_zero_and_bad_lines_are_rejected(spark):
     df = lines(spark, "ad.log", '{"adid":"7","dn":"a"}', "{}", '{"adid":1', "[1]", '{"adid": 3,}', "null", "",
-               "   ", '  {"adid": 4, "adname": "x"}  ', '{"adid": "x7"}', '{"adid": " "}')
+               "   ", '  {"adid": 4, "adname": "x"}  ', '{"adid": "x7"}', '{"adid": " "}', '{"adid": 5} x')
     got = sorted(parse_log(df, specs.BASE_AD).collect(), key=lambda r: str(r))
     assert [tuple(r) for r in got] == sorted(
         [(7, None, "a"), (0, None, None), (4, "x", None), (None, None, None), (0, None, None)], key=str)
     rejected = {r.line for r in json_rejects(df).collect()}
-    assert rejected == {'{"adid":1', "[1]", '{"adid": 3,}', "null", "", "   "}
+    assert rejected == {'{"adid":1', "[1]", '{"adid": 3,}', "null", "", "   ", '{"adid": 5} x'}
 
 
 def test_odd_keys_are_read_first(spark):
