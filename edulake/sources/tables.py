@@ -10,18 +10,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+SPREAD_MIN_BYTES = 1 << 20
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Lazily read one raw table; Catalyst prunes columns and pushes filters.
 
-    With `spread`, a table that arrives in fewer splits than the session has
-    cores (one small file, one row group) is spread round-robin over the cores,
-    so the work after the scan is not done by a single task. A large table has
-    many splits already and is left as it is.
+    With `spread`, a table of more than a megabyte that arrives in fewer splits
+    than the session has cores (one file, one row group) is spread round-robin
+    over the cores, so the work after the scan is not done by a single task.
+    A large table has many splits already and is left as it is; a tiny one is
+    not worth the extra exchange.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        stat = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        size = stat if isinstance(stat, int) else int(stat.toString())
+        if size > SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < cores:
             df = df.repartition(cores)
     return df
 
