@@ -1,9 +1,11 @@
 """Runners of the streaming jobs over a data folder's topic and event tables.
 
-Each runner starts (or resumes) its job with checkpoints in the warehouse of
-the inputs, processes what is available, and returns the serving table it
-maintains. Running a job again over the same inputs resumes from the
-checkpoint: nothing is counted twice.
+Each runner starts (or resumes) its job with checkpoints in the shared
+checkpoint folder, processes what is available, and returns the serving table
+it maintains. Running a job again over the same inputs resumes from the
+checkpoint: nothing is counted twice. `source` reads another folder, glob or
+`kafka://host:port/topic` instead of the table's files; `max_per_trigger`
+caps the files (or Kafka records) per micro-batch.
 """
 
 from __future__ import annotations
@@ -20,32 +22,37 @@ from edulake.sources.tables import stream_path
 from edulake.streaming import jobs as S
 
 
-def _source(inputs: Inputs, name: str):
-    return stream_path(inputs.data_dir, name), inputs.raw(name).schema
+def _source(inputs: Inputs, name: str, source: str | None = None):
+    """Where the stream reads: the table's own files unless `source` names a
+    folder, glob or `kafka://host:port/topic` to read instead."""
+    return source or stream_path(inputs.data_dir, name), inputs.raw(name).schema
 
 
-def registration_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def registration_stream(spark: SparkSession, data_dir: str, source: str | None = None,
+                        max_per_trigger: int | None = None) -> DataFrame:
     """Running registrations per platform from the registration topic."""
     inputs, wh = context(spark, data_dir)
-    src, schema = _source(inputs, "topic_messages")
+    src, schema = _source(inputs, "topic_messages", source)
     return S.registration_stream(spark, src, schema, wh.path("register_platform_totals"),
-                                 wh.checkpoint("registration_totals")).select("platform", "num")
+                                 wh.checkpoint("registration_totals"), max_per_trigger).select("platform", "num")
 
 
-def registration_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def registration_window_counts(spark: SparkSession, data_dir: str, source: str | None = None,
+                               max_per_trigger: int | None = None) -> DataFrame:
     """Registrations per platform in sliding one-minute windows, by arrival time."""
     inputs, wh = context(spark, data_dir)
-    src, schema = _source(inputs, "topic_messages")
+    src, schema = _source(inputs, "topic_messages", source)
     return S.registration_window_counts(spark, src, schema, wh.path("register_window_counts"),
-                                        wh.checkpoint("registration_windows")).select(
+                                        wh.checkpoint("registration_windows"),
+                                        max_per_trigger=max_per_trigger).select(
         "window_start", "window_end", "platform", "num")
 
 
-def _mastery(spark: SparkSession, data_dir: str):
+def _mastery(spark: SparkSession, data_dir: str, source: str | None = None, max_per_trigger: int | None = None):
     inputs, wh = context(spark, data_dir)
-    src, schema = _source(inputs, "topic_messages")
+    src, schema = _source(inputs, "topic_messages", source)
     return S.point_mastery_stream(spark, src, schema, wh.path("qz_point_detail"), wh.path("qz_point_history"),
-                                  wh.checkpoint("point_mastery"))
+                                  wh.checkpoint("point_mastery"), max_per_trigger)
 
 
 def point_mastery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +65,12 @@ def attempted_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mastery(spark, data_dir)[1].select(*A.POINT_KEY, "questionids", "createtime", "updatetime")
 
 
-def _pages(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _pages(spark: SparkSession, data_dir: str, source: str | None = None,
+           max_per_trigger: int | None = None) -> dict[str, DataFrame]:
     inputs, wh = context(spark, data_dir)
-    src, schema = _source(inputs, "page_view_log")
+    src, schema = _source(inputs, "page_view_log", source)
     bins, _ = checked_broadcast(A.range_bins(inputs.raw("ip_ranges")))
-    return S.page_funnel_stream(spark, src, schema, bins, wh.path("pages"), wh.checkpoint("pages"))
+    return S.page_funnel_stream(spark, src, schema, bins, wh.path("pages"), wh.checkpoint("pages"), max_per_trigger)
 
 
 def page_funnel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +89,11 @@ def top_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pages(spark, data_dir)["top_city_num"].select("rank", "province", "num")
 
 
-def _video(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _video(spark: SparkSession, data_dir: str, source: str | None = None,
+           max_per_trigger: int | None = None) -> dict[str, DataFrame]:
     inputs, wh = context(spark, data_dir)
-    src, schema = _source(inputs, "learn_play_log")
-    return S.video_learning_stream(spark, src, schema, wh.path("video"), wh.checkpoint("video"))
+    src, schema = _source(inputs, "learn_play_log", source)
+    return S.video_learning_stream(spark, src, schema, wh.path("video"), wh.checkpoint("video"), max_per_trigger)
 
 
 def video_learning_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +130,10 @@ def watch_time_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def raw_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_log_archive(spark: SparkSession, data_dir: str, source: str | None = None,
+                    max_per_trigger: int | None = None) -> DataFrame:
     """Archive every topic message as gzip text under topic and arrival day."""
     inputs, wh = context(spark, data_dir)
-    src, schema = _source(inputs, "topic_messages")
-    return S.raw_log_archive(spark, src, schema, wh.path("raw_archive"), wh.checkpoint("raw_archive"))
+    src, schema = _source(inputs, "topic_messages", source)
+    return S.raw_log_archive(spark, src, schema, wh.path("raw_archive"), wh.checkpoint("raw_archive"),
+                             max_per_trigger)

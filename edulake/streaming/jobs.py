@@ -93,10 +93,10 @@ def run(df: DataFrame, name: str, checkpoint: str, on_batch: Callable[[DataFrame
 
 # -- registrations -------------------------------------------------------------------------------
 
-def registration_stream(spark: SparkSession, source: str, schema: T.StructType, out: str, checkpoint: str
-                        ) -> DataFrame:
+def registration_stream(spark: SparkSession, source: str, schema: T.StructType, out: str, checkpoint: str,
+                        max_per_trigger: int | None = None) -> DataFrame:
     """Running registrations per platform; the whole (small) table each batch."""
-    regs = A.registrations(unique_stream_messages(read_topic(spark, source, schema), "register_topic"))
+    regs = A.registrations(unique_stream_messages(read_topic(spark, source, schema, max_per_trigger), "register_topic"))
     snap = BatchSnapshots(spark, out)
     run(A.registration_totals(regs), "registration_totals", checkpoint, lambda df, b: snap.write(df, b),
         output_mode="complete")
@@ -104,9 +104,10 @@ def registration_stream(spark: SparkSession, source: str, schema: T.StructType,
 
 
 def registration_window_counts(spark: SparkSession, source: str, schema: T.StructType, out: str,
-                               checkpoint: str, time_col: str = "arrival_ts") -> DataFrame:
+                               checkpoint: str, time_col: str = "arrival_ts",
+                               max_per_trigger: int | None = None) -> DataFrame:
     """Registrations per platform in 60 s windows sliding by 6 s, kept complete."""
-    regs = A.registrations(unique_stream_messages(read_topic(spark, source, schema), "register_topic"))
+    regs = A.registrations(unique_stream_messages(read_topic(spark, source, schema, max_per_trigger), "register_topic"))
     snap = BatchSnapshots(spark, out)
     run(A.registration_windows(regs, time_col), "registration_windows", checkpoint,
         lambda df, b: snap.write(df, b), output_mode="complete")
@@ -116,14 +117,15 @@ def registration_window_counts(spark: SparkSession, source: str, schema: T.Struc
 # -- quiz mastery ---------------------------------------------------------------------------------
 
 def point_mastery_stream(spark: SparkSession, source: str, schema: T.StructType, detail_path: str,
-                         history_path: str, checkpoint: str) -> tuple[DataFrame, DataFrame]:
+                         history_path: str, checkpoint: str, max_per_trigger: int | None = None
+                         ) -> tuple[DataFrame, DataFrame]:
     """Mastery per learner, course and point, upserted into `qz_point_detail`,
     and the attempted-question sets upserted into `qz_point_history`.
 
     The running aggregate lives in the state store; each batch emits the full
     current values of the keys it touched, so the upserts write absolute values.
     """
-    answers = A.quiz_answers(unique_stream_messages(read_topic(spark, source, schema), "qz_log"))
+    answers = A.quiz_answers(unique_stream_messages(read_topic(spark, source, schema, max_per_trigger), "qz_log"))
     state = A.point_state(answers)
     detail = KeyedUpserts(spark, detail_path, A.POINT_KEY)
     history = KeyedUpserts(spark, history_path, A.POINT_KEY)
@@ -141,7 +143,7 @@ def point_mastery_stream(spark: SparkSession, source: str, schema: T.StructType,
 # -- page views ------------------------------------------------------------------------------------
 
 def page_funnel_stream(spark: SparkSession, source: str, schema: T.StructType, bins: DataFrame, root: str,
-                       checkpoint: str) -> dict[str, DataFrame]:
+                       checkpoint: str, max_per_trigger: int | None = None) -> dict[str, DataFrame]:
     """Two queries over one page-view stream.
 
     Pages: running views and neighbours per page (state store, update mode),
@@ -151,7 +153,7 @@ def page_funnel_stream(spark: SparkSession, source: str, schema: T.StructType, b
     per province (complete mode) into `tmp_city_num_detail`, and its top three
     into `top_city_num`.
     """
-    views = A.page_views_clean(read_topic(spark, source, schema))
+    views = A.page_views_clean(read_topic(spark, source, schema, max_per_trigger))
     totals = KeyedUpserts(spark, f"{root}/page_totals", ["page_id"])
     jump = BatchSnapshots(spark, f"{root}/page_jump_rate")
 
@@ -212,8 +214,8 @@ ROLLUP_TABLES = {
 }
 
 
-def video_learning_stream(spark: SparkSession, source: str, schema: T.StructType, root: str, checkpoint: str
-                          ) -> dict[str, DataFrame]:
+def video_learning_stream(spark: SparkSession, source: str, schema: T.StructType, root: str, checkpoint: str,
+                          max_per_trigger: int | None = None) -> dict[str, DataFrame]:
     """Watch time per learner, courseware and video (`video_learn_detail`), merged
     ranges (`video_interval`), and running wall seconds per chapter, courseware,
     education type, device and subject (five serving tables).
@@ -222,7 +224,7 @@ def video_learning_stream(spark: SparkSession, source: str, schema: T.StructType
     streaming plans): ranges must be merged play by play in order. The five
     rollups are one streaming aggregate over (dimension, value) pairs.
     """
-    stream = read_topic(spark, source, schema)
+    stream = read_topic(spark, source, schema, max_per_trigger)
     p = A.plays(stream)
     detail = KeyedUpserts(spark, f"{root}/video_learn_detail", A.VIDEO_KEY)
     interval = KeyedUpserts(spark, f"{root}/video_interval", A.VIDEO_KEY)
@@ -256,14 +258,14 @@ def video_learning_stream(spark: SparkSession, source: str, schema: T.StructType
 
 # -- raw archive -------------------------------------------------------------------------------------
 
-def raw_log_archive(spark: SparkSession, source: str, schema: T.StructType, archive: str, checkpoint: str
-                    ) -> DataFrame:
+def raw_log_archive(spark: SparkSession, source: str, schema: T.StructType, archive: str, checkpoint: str,
+                    max_per_trigger: int | None = None) -> DataFrame:
     """Append every message value as gzip text under topic= and dt= (arrival day).
 
     The file sink commits each batch's files in its metadata log, so a
     restarted job neither loses nor doubles a line and never rewrites a file.
     """
-    msgs = unique_stream_messages(read_topic(spark, source, schema), None)
+    msgs = unique_stream_messages(read_topic(spark, source, schema, max_per_trigger), None)
     lines = msgs.select("topic", F.date_format("arrival_ts", "yyyyMMdd").alias("dt"), "value")
     run(lines, "raw_log_archive", checkpoint, output_mode="append",
         sink=lambda w: w.format("text").option("path", archive).option("compression", "gzip")

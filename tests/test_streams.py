@@ -38,3 +38,17 @@ def test_video_stream_equals_batch_form(spark, sf001, scratch):
     ivs = {tuple(r[:3]): [tuple(x) for x in r[3]] for r in out["video_interval"].collect()}
     bivs = {tuple(r[:3]): [tuple(x) for x in r[3]] for r in A.watched_intervals(A.plays(log)).collect()}
     assert ivs == bivs
+
+
+def test_capped_micro_batches_count_each_message_once(spark, sf001, scratch):
+    msgs = Inputs(spark, sf001).raw("topic_messages").where(F.col("topic") == "register_topic")
+    topic = f"{scratch}/capped/topic"
+    # Each file holds every message once, so the second file repeats all of the first:
+    # only de-duplication across micro-batches keeps the counts right.
+    msgs.dropDuplicates(A.MESSAGE_ID).coalesce(1).write.parquet(f"{topic}/part=0")
+    msgs.coalesce(1).write.parquet(f"{topic}/part=1")
+    got = {r.platform: r.num for r in S.registration_stream(
+        spark, topic, msgs.schema, f"{scratch}/capped/out", f"{scratch}/capped/ckpt", max_per_trigger=1).collect()}
+    whole = {r.platform: r.num for r in A.registration_totals(
+        A.registrations(A.unique_messages(msgs, "register_topic"))).collect()}
+    assert got == whole
