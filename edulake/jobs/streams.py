@@ -38,12 +38,14 @@ def registration_stream(spark: SparkSession, data_dir: str, source: str | None =
 
 
 def registration_window_counts(spark: SparkSession, data_dir: str, source: str | None = None,
-                               max_per_trigger: int | None = None) -> DataFrame:
-    """Registrations per platform in sliding one-minute windows, by arrival time."""
+                               max_per_trigger: int | None = None, time_col: str = "arrival_ts") -> DataFrame:
+    """Registrations per platform in sliding one-minute windows, by arrival time
+    (or by another timestamp column of the messages, `time_col`)."""
     inputs, wh = context(spark, data_dir)
     src, schema = _source(inputs, "topic_messages", source)
-    return S.registration_window_counts(spark, src, schema, wh.path("register_window_counts"),
-                                        wh.checkpoint("registration_windows"),
+    suffix = "" if time_col == "arrival_ts" else f"_{time_col}"
+    return S.registration_window_counts(spark, src, schema, wh.path(f"register_window_counts{suffix}"),
+                                        wh.checkpoint(f"registration_windows{suffix}"), time_col=time_col,
                                         max_per_trigger=max_per_trigger).select(
         "window_start", "window_end", "platform", "num")
 
