@@ -7,5 +7,6 @@ WITH m AS (
   FROM m WHERE len(string_split(regexp_replace(value, '\t+$', ''), chr(9))) = 3
 )
 SELECT w.start AS window_start, w.start + INTERVAL 60 SECOND AS window_end, platform, count(*)::BIGINT AS num
-FROM (SELECT platform, unnest(list_transform(range(0, 10), lambda i: {'start': to_timestamp((floor(epoch_us(arrival_ts) / 6000000) * 6 - i * 6)::DOUBLE)})) AS w FROM r)
+FROM (SELECT platform, unnest(list_transform(range(0, 10), lambda i: {'start': make_timestamp(
+        (CAST(floor(epoch_us(arrival_ts) / 6000000) AS BIGINT) - i) * 6000000)})) AS w FROM r)
 GROUP BY w.start, platform
