@@ -125,7 +125,8 @@ def half_up_ratio(num: str | Column, den: str | Column, scale: int, dtype: str)
     num, den = _c(num), _c(den)
     factor = 10 ** scale
     mag = F.abs(num).cast("decimal(38,0)") * factor
-    units = F.floor((mag * 2 + den) / (den * 2))
+    doubled, whole = (mag * 2 + den).cast("decimal(38,0)"), (den * 2).cast("decimal(38,0)")
+    units = ((doubled - doubled % whole) / whole).cast("decimal(38,0)")
     signed = F.when(num < 0, -units).otherwise(units)
     return (signed.cast("decimal(38,0)") / F.lit(factor)).cast(dtype)
 

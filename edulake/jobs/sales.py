@@ -37,10 +37,8 @@ def sales_wide_salted(spark: SparkSession, data_dir: str, day: str | None = None
 
 def sales_wide_broadcast(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """The wide sales table with the courses broadcast (size checked first)."""
-    def build(i, wh, d):
-        courses = i.log(specs.SALE_COURSE, d)
-        return S.sales_wide(courses, i.cart_lines, i.course_payments, d)
-    return _variant(spark, data_dir, day, build)
+    return _variant(spark, data_dir, day, lambda i, wh, d: S.sales_detail_broadcast(
+        i.log(specs.SALE_COURSE, d), i.cart_lines, i.course_payments, d))
 
 
 def sales_wide_bucketed(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ def registration_stream(spark: SparkSession, data_dir: str, source: str | None =
     """Running registrations per platform from the registration topic."""
     inputs, wh = context(spark, data_dir)
     src, schema = _source(inputs, "topic_messages", source)
-    return S.registration_stream(spark, src, schema, wh.path("register_platform_totals"),
+    return S.registration_stream(spark, src, schema, wh.serving("register_platform_totals"),
                                  wh.checkpoint("registration_totals"), max_per_trigger).select("platform", "num")
 
 
@@ -44,7 +44,7 @@ def registration_window_counts(spark: SparkSession, data_dir: str, source: str |
     inputs, wh = context(spark, data_dir)
     src, schema = _source(inputs, "topic_messages", source)
     suffix = "" if time_col == "arrival_ts" else f"_{time_col}"
-    return S.registration_window_counts(spark, src, schema, wh.path(f"register_window_counts{suffix}"),
+    return S.registration_window_counts(spark, src, schema, wh.serving(f"register_window_counts{suffix}"),
                                         wh.checkpoint(f"registration_windows{suffix}"), time_col=time_col,
                                         max_per_trigger=max_per_trigger).select(
         "window_start", "window_end", "platform", "num")
@@ -53,7 +53,7 @@ def registration_window_counts(spark: SparkSession, data_dir: str, source: str |
 def _mastery(spark: SparkSession, data_dir: str, source: str | None = None, max_per_trigger: int | None = None):
     inputs, wh = context(spark, data_dir)
     src, schema = _source(inputs, "topic_messages", source)
-    return S.point_mastery_stream(spark, src, schema, wh.path("qz_point_detail"), wh.path("qz_point_history"),
+    return S.point_mastery_stream(spark, src, schema, wh.serving("qz_point_detail"), wh.serving("qz_point_history"),
                                   wh.checkpoint("point_mastery"), max_per_trigger)
 
 
@@ -72,7 +72,7 @@ def _pages(spark: SparkSession, data_dir: str, source: str | None = None,
     inputs, wh = context(spark, data_dir)
     src, schema = _source(inputs, "page_view_log", source)
     bins, _ = checked_broadcast(A.range_bins(inputs.raw("ip_ranges")))
-    return S.page_funnel_stream(spark, src, schema, bins, wh.path("pages"), wh.checkpoint("pages"), max_per_trigger)
+    return S.page_funnel_stream(spark, src, schema, bins, wh.serving("pages"), wh.checkpoint("pages"), max_per_trigger)
 
 
 def page_funnel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +81,15 @@ def page_funnel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", "last_page_id", "next_page_id", "num", "jump_rate")
 
 
+def page_transitions(spark: SparkSession, data_dir: str, source: str | None = None,
+                     max_per_trigger: int | None = None) -> DataFrame:
+    """Running views per (previous, current, next) page."""
+    inputs, wh = context(spark, data_dir)
+    src, schema = _source(inputs, "page_view_log", source)
+    return S.page_transitions(spark, src, schema, wh.serving("page_transitions"), wh.checkpoint("page_transitions"),
+                              max_per_trigger)
+
+
 def province_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running page views per province."""
     return _pages(spark, data_dir)["tmp_city_num_detail"].select("province", "num")
@@ -95,7 +104,7 @@ def _video(spark: SparkSession, data_dir: str, source: str | None = None,
            max_per_trigger: int | None = None) -> dict[str, DataFrame]:
     inputs, wh = context(spark, data_dir)
     src, schema = _source(inputs, "learn_play_log", source)
-    return S.video_learning_stream(spark, src, schema, wh.path("video"), wh.checkpoint("video"), max_per_trigger)
+    return S.video_learning_stream(spark, src, schema, wh.serving("video"), wh.checkpoint("video"), max_per_trigger)
 
 
 def video_learning_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,5 +146,5 @@ def raw_log_archive(spark: SparkSession, data_dir: str, source: str | None = Non
     """Archive every topic message as gzip text under topic and arrival day."""
     inputs, wh = context(spark, data_dir)
     src, schema = _source(inputs, "topic_messages", source)
-    return S.raw_log_archive(spark, src, schema, wh.path("raw_archive"), wh.checkpoint("raw_archive"),
+    return S.raw_log_archive(spark, src, schema, wh.serving("raw_archive"), wh.checkpoint("raw_archive"),
                              max_per_trigger)

@@ -201,10 +201,11 @@ def range_bins(ranges: DataFrame) -> DataFrame:
 def with_province(views: DataFrame, bins: DataFrame, ip_col: str = "ip") -> DataFrame:
     """Attach the province of each row's dotted IPv4 address; 'unknown' when the
     text is not an address or no range holds it. An equi-join on the /16 block
-    plus a range check: a broadcast hash join, never a nested loop."""
+    plus a range check, never a nested loop; the bins are broadcast if the
+    caller's size check says so."""
     v = views.withColumn("_ip", C.ipv4_to_long(F.col(ip_col))).withColumn("_bin", F.shiftright("_ip", BIN_BITS))
-    b = F.broadcast(bins.select(F.col("bin").alias("_b"), F.col("ip_start").alias("_s"),
-                                F.col("ip_end").alias("_e"), F.col("province").alias("_province")))
+    b = bins.select(F.col("bin").alias("_b"), F.col("ip_start").alias("_s"), F.col("ip_end").alias("_e"),
+                    F.col("province").alias("_province"))
     j = v.join(b, (v["_bin"] == b["_b"]) & (v["_ip"] >= b["_s"]) & (v["_ip"] <= b["_e"]), "left")
     return j.withColumn("province", F.coalesce(F.col("_province"), F.lit("unknown"))) \
         .drop("_ip", "_bin", "_b", "_s", "_e", "_province")

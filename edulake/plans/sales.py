@@ -53,9 +53,11 @@ def sales_detail(course: DataFrame, cart: DataFrame, pay: DataFrame, day: str) -
     return _finish(joined)
 
 
-def sales_detail_broadcast(course: DataFrame, cart: DataFrame, pay: DataFrame, day: str) -> DataFrame:
-    """Courses broadcast to every cart task (they must be known to be small)."""
-    joined = _carts(cart, day).join(F.broadcast(_courses(course)), ["courseid", "dn"], "left") \
+def sales_detail_broadcast(course: DataFrame, cart: DataFrame, pay: DataFrame, day: str,
+                           max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Courses broadcast to every cart task if they are few enough, else shuffled."""
+    courses, _ = checked_broadcast(_courses(course), max_broadcast_rows)
+    joined = _carts(cart, day).join(courses, ["courseid", "dn"], "left") \
         .join(_payments(pay, day), ["orderid", "dn"], "left")
     return _finish(joined)
 
@@ -68,11 +70,13 @@ def sales_detail_salted(course: DataFrame, cart: DataFrame, pay: DataFrame, day:
     return _finish(joined)
 
 
-def sales_detail_bucketed(course: DataFrame, bucketed_cart: DataFrame, bucketed_pay: DataFrame, day: str) -> DataFrame:
+def sales_detail_bucketed(course: DataFrame, bucketed_cart: DataFrame, bucketed_pay: DataFrame, day: str,
+                          max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Carts and payments read from tables bucketed on orderid join first, bucket
-    to bucket, without a shuffle; the courses are then broadcast."""
+    to bucket, without a shuffle; the courses are then broadcast if few enough."""
+    courses, _ = checked_broadcast(_courses(course), max_broadcast_rows)
     pairs = _carts(bucketed_cart, day).join(_payments(bucketed_pay, day), ["orderid", "dn"], "left")
-    joined = pairs.join(F.broadcast(_courses(course)), ["courseid", "dn"], "left")
+    joined = pairs.join(courses, ["courseid", "dn"], "left")
     return _finish(joined)
 
 

@@ -1,7 +1,7 @@
 """Publishing table rows as topic messages, to Kafka or to a watched folder.
 
 A watched folder holds one sub-folder per publish, each a set of Parquet files
-with a single `value` column; a file stream over the folder (see
+with the columns of a topic's messages; a file stream over the folder (see
 `edulake.streaming`) replays it. Publishing never rewrites earlier files.
 """
 
@@ -28,5 +28,9 @@ def publish_lines(lines: DataFrame, topic: str, target: str, value_col: str = "l
         return values.select(F.lit(topic).alias("topic"), "value")
     taken = [int(n.split("=")[1]) for n in list_children(spark, target) if n.startswith("publish=")]
     batch = f"{target.rstrip('/')}/publish={max(taken) + 1 if taken else 0:06d}"
-    values.write.mode("errorifexists").parquet(batch)
+    number = batch.rsplit("=", 1)[1]
+    messages = values.select(
+        F.lit(topic).alias("topic"), F.lit(int(number)).alias("kafka_partition"),
+        F.monotonically_increasing_id().alias("kafka_offset"), "value", F.current_timestamp().alias("arrival_ts"))
+    messages.write.mode("errorifexists").parquet(batch)
     return spark.read.parquet(batch).select(F.lit(topic).alias("topic"), "value")

@@ -90,6 +90,14 @@ class Warehouse:
         """Checkpoint location of a streaming job, in the shared checkpoint folder."""
         return f"{self.lineage()}/streams/{name}"
 
+    def serving(self, name: str) -> str:
+        """Where a streaming job keeps its serving table: beside its checkpoint.
+
+        Both begin and end together, so a job that starts anew in another
+        checkpoint folder neither overwrites nor reads an earlier run's table.
+        """
+        return f"{self.lineage()}/serving/{name}"
+
     # -- plain partitioned tables -------------------------------------------------
 
     def replace_partitions(self, df: DataFrame, table: str, partition_cols=("dt", "dn"), compact: bool = False,

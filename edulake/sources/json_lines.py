@@ -1,12 +1,12 @@
 """JSON-lines scan: accept lines that are JSON objects, type them by spec.
 
-Each line is parsed once with `from_json` into an all-string struct that also
-carries Spark's corrupt-record column. A line is accepted when the struct is
-not NULL (blank lines give NULL) and the corrupt-record column is NULL (arrays,
-strings, numbers, `null`, truncated text and trailing commas fill it). The same
-test drives the loads and the quarantine, so accepted and rejected lines of a
-log always add up to all of its lines. Text after a complete object is
-rejected too.
+Each line is parsed once, as the first value of an object `{"v":<line>,"e":1}`.
+A line is accepted when that object is strict JSON with exactly these two keys
+and `v` is an object itself. So arrays, `null`, truncated text, single quotes,
+`NaN`, a second object and any other text behind the first are rejected, and
+white space around the object is allowed. The same test drives the loads and
+the quarantine, so accepted and rejected lines of a log always add up to all of
+its lines.
 """
 
 from __future__ import annotations
@@ -19,25 +19,25 @@ from edulake.functions import columns as C
 from edulake.sources.specs import LogSpec
 
 CORRUPT = "_corrupt_record"
-_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false"}
 
 
-def _schema(keys: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField(CORRUPT, T.StringType())])
+def _wrapped(line: Column) -> Column:
+    return F.concat(F.lit('{"v":'), line, F.lit(',"e":1}'))
 
 
 def parsed_object(line: Column, keys: list[str]) -> Column:
-    """The line as a struct of string fields (JSON numbers keep their text)."""
-    return F.from_json(line, _schema(keys), _OPTIONS)
+    """A struct whose field `v` is the line with string fields (JSON numbers keep their text)."""
+    fields = T.StructType([T.StructField(k, T.StringType()) for k in keys or ["_"]])
+    schema = T.StructType([T.StructField("v", fields), T.StructField("e", T.IntegerType()), T.StructField(CORRUPT, T.StringType())])
+    return F.from_json(_wrapped(line), schema, _OPTIONS)
 
 
 def is_object(parsed: Column, line: Column) -> Column:
-    """True when the line is one well-formed JSON object.
-
-    The parser stops after the first complete value, so text after the object
-    (`{"a":1} x`) is caught by requiring the trimmed line to end with `}`.
-    """
-    return parsed.isNotNull() & parsed[CORRUPT].isNull() & F.rtrim(line).endswith("}")
+    """True when the line is one well-formed JSON object."""
+    own_keys = F.json_object_keys(_wrapped(line)) == F.array(F.lit("v"), F.lit("e"))
+    return parsed["v"].isNotNull() & parsed[CORRUPT].isNull() & own_keys
 
 
 def _q(name: str) -> str:
@@ -63,9 +63,9 @@ def _typed_sql(kind: str, raw: str) -> str:
 
 
 def _field_sql(keys: tuple[str, ...], kind: str) -> str:
-    raw = f"j.{_q(keys[-1])}"
+    raw = f"j.v.{_q(keys[-1])}"
     for key in reversed(keys[:-1]):
-        raw = f"CASE WHEN array_contains(present_keys, '{key}') THEN j.{_q(key)} ELSE {raw} END"
+        raw = f"CASE WHEN array_contains(present_keys, '{key}') THEN j.v.{_q(key)} ELSE {raw} END"
     return _typed_sql(kind, raw)
 
 

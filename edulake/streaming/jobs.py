@@ -34,9 +34,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# How far behind the newest arrival time a repeated delivery may still come.
-DEFAULT_DEDUP_DELAY = "2 days"
-
 
 def read_topic(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
                ) -> DataFrame:
@@ -63,15 +60,18 @@ def read_topic(spark: SparkSession, path: str, schema: T.StructType, max_files_p
     return reader.parquet(path)
 
 
-def unique_stream_messages(stream: DataFrame, topic: str | None, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Messages of a topic, each (topic, partition, offset) once.
+def topic_messages(spark: SparkSession, source: str, schema: T.StructType, topic: str | None = None,
+                   max_per_trigger: int | None = None) -> DataFrame:
+    """Messages of a topic (all topics without one), each (topic, partition, offset) once.
 
-    The watermark on arrival time bounds the de-duplication state: copies of a
-    message carry the same arrival time, so once the watermark passes it no
-    copy can still need the state.
+    Messages count however late they arrive, so there is no watermark: the ids
+    seen in files stay in the state store. A Kafka source reads every offset
+    once and needs no such state.
     """
-    df = stream if topic is None else stream.where(F.col("topic") == topic)
-    return df.withWatermark("arrival_ts", delay).dropDuplicates(A.MESSAGE_ID + ["arrival_ts"])
+    stream = read_topic(spark, source, schema, max_per_trigger)
+    if topic is not None:
+        stream = stream.where(F.col("topic") == topic)
+    return stream if source.startswith("kafka://") else stream.dropDuplicates(A.MESSAGE_ID)
 
 
 def run(df: DataFrame, name: str, checkpoint: str, on_batch: Callable[[DataFrame, int], None] | None = None,
@@ -96,7 +96,7 @@ def run(df: DataFrame, name: str, checkpoint: str, on_batch: Callable[[DataFrame
 def registration_stream(spark: SparkSession, source: str, schema: T.StructType, out: str, checkpoint: str,
                         max_per_trigger: int | None = None) -> DataFrame:
     """Running registrations per platform; the whole (small) table each batch."""
-    regs = A.registrations(unique_stream_messages(read_topic(spark, source, schema, max_per_trigger), "register_topic"))
+    regs = A.registrations(topic_messages(spark, source, schema, "register_topic", max_per_trigger))
     snap = BatchSnapshots(spark, out)
     run(A.registration_totals(regs), "registration_totals", checkpoint, lambda df, b: snap.write(df, b),
         output_mode="complete")
@@ -107,7 +107,7 @@ def registration_window_counts(spark: SparkSession, source: str, schema: T.Struc
                                checkpoint: str, time_col: str = "arrival_ts",
                                max_per_trigger: int | None = None) -> DataFrame:
     """Registrations per platform in 60 s windows sliding by 6 s, kept complete."""
-    regs = A.registrations(unique_stream_messages(read_topic(spark, source, schema, max_per_trigger), "register_topic"))
+    regs = A.registrations(topic_messages(spark, source, schema, "register_topic", max_per_trigger))
     snap = BatchSnapshots(spark, out)
     run(A.registration_windows(regs, time_col), "registration_windows", checkpoint,
         lambda df, b: snap.write(df, b), output_mode="complete")
@@ -125,7 +125,7 @@ def point_mastery_stream(spark: SparkSession, source: str, schema: T.StructType,
     The running aggregate lives in the state store; each batch emits the full
     current values of the keys it touched, so the upserts write absolute values.
     """
-    answers = A.quiz_answers(unique_stream_messages(read_topic(spark, source, schema, max_per_trigger), "qz_log"))
+    answers = A.quiz_answers(topic_messages(spark, source, schema, "qz_log", max_per_trigger))
     state = A.point_state(answers)
     detail = KeyedUpserts(spark, detail_path, A.POINT_KEY)
     history = KeyedUpserts(spark, history_path, A.POINT_KEY)
@@ -175,6 +175,16 @@ def page_funnel_stream(spark: SparkSession, source: str, schema: T.StructType, b
     return {"page_jump_rate": jump.read(), "tmp_city_num_detail": cities.read(), "top_city_num": top.read()}
 
 
+def page_transitions(spark: SparkSession, source: str, schema: T.StructType, out: str, checkpoint: str,
+                     max_per_trigger: int | None = None) -> DataFrame:
+    """Running views per (previous, current, next) page, upserted batch by batch."""
+    views = A.page_views_clean(read_topic(spark, source, schema, max_per_trigger))
+    counts = A.page_transitions(views)
+    table = KeyedUpserts(spark, out, ["last_page_id", "page_id", "next_page_id"])
+    run(counts, "page_transitions", checkpoint, table.write)
+    return table.read().select(counts.columns)
+
+
 # -- video plays ------------------------------------------------------------------------------------
 
 VIDEO_OUT = T.StructType([
@@ -265,7 +275,7 @@ def raw_log_archive(spark: SparkSession, source: str, schema: T.StructType, arch
     The file sink commits each batch's files in its metadata log, so a
     restarted job neither loses nor doubles a line and never rewrites a file.
     """
-    msgs = unique_stream_messages(read_topic(spark, source, schema, max_per_trigger), None)
+    msgs = topic_messages(spark, source, schema, max_per_trigger=max_per_trigger)
     lines = msgs.select("topic", F.date_format("arrival_ts", "yyyyMMdd").alias("dt"), "value")
     run(lines, "raw_log_archive", checkpoint, output_mode="append",
         sink=lambda w: w.format("text").option("path", archive).option("compression", "gzip")

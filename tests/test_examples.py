@@ -191,3 +191,15 @@ def test_state_fold_across_batches():
     assert run([[(0, 10, 10)], [(0, 20, 20)]]) == (30, 20, 20)
     assert run([[(10, 20, 10)], [(0, 20, 20)]]) == (30, 20, 20)
     assert run([[(0, 10, 10), (20, 40, 20)]]) == (30, 30, 30)
+
+
+def test_only_strict_json_objects_are_accepted(spark):
+    good = ['{"a":1}', ' {"a":1}\t', '{"a":1}\r', "{}", '{"a":{"b":[1,2]}}']
+    bad = ["{'a':1}", '{"a":NaN}', '{"a":1}{"a":2}', '{"a":1},"x":{"a":2}', '{"a":1', "[1]", "null", "", "x", '{"a":1} x', '"a"', "3"]
+    lines = spark.createDataFrame([("t.log", "20240310", x) for x in good + bad], "logname string, dt string, line string")
+    assert sorted(r.line for r in json_rejects(lines).collect()) == sorted(bad)
+
+
+def test_half_up_ratio_of_large_groups(spark):
+    df = spark.createDataFrame([(20_000_001, 40_000_003), (20_000_002, 40_000_003)], "a long, b long")
+    assert [int(r[0]) for r in df.select(C.half_up_ratio("a", "b", 0, "decimal(20,0)")).collect()] == [0, 1]

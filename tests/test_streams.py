@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from edulake.jobs.common import Inputs
 from edulake.plans import activity as A
+from edulake.sinks.topics import publish_lines
 from edulake.streaming import jobs as S
 
 
@@ -52,3 +53,34 @@ def test_capped_micro_batches_count_each_message_once(spark, sf001, scratch):
     whole = {r.platform: r.num for r in A.registration_totals(
         A.registrations(A.unique_messages(msgs, "register_topic"))).collect()}
     assert got == whole
+
+
+def test_messages_count_however_late_they_arrive(spark, scratch):
+    # Made-up registrations: the second file holds messages five days older than the first.
+    schema = "topic string, kafka_partition int, kafka_offset long, value string, arrival_ts timestamp"
+    topic = f"{scratch}/late/topic"
+
+    def deliver(part: int, day: str, offsets: range) -> None:
+        rows = spark.createDataFrame([("register_topic", 0, o, f"{o}\t1\t{day} 10:00:00") for o in offsets],
+                                     "topic string, kafka_partition int, kafka_offset long, value string")
+        rows.withColumn("arrival_ts", F.lit(f"{day} 10:00:00").cast("timestamp")).write.parquet(f"{topic}/part={part}")
+
+    def total(run: str) -> int:
+        kind = spark.createDataFrame([], schema).schema
+        return sum(r.num for r in S.registration_stream(spark, topic, kind, f"{scratch}/late/{run}/out", f"{scratch}/late/{run}/ckpt").collect())
+
+    deliver(0, "2024-03-10", range(5))
+    assert total("first") == 5
+    deliver(1, "2024-03-05", range(5, 8))
+    assert total("first") == 8
+    assert total("anew") == 8
+
+
+def test_published_lines_can_be_streamed(spark, scratch):
+    lines = spark.createDataFrame([("1\t1\t2024-03-10 10:00:00",), ("2\t1\t2024-03-10 10:00:01",)], "line string")
+    folder = f"{scratch}/published"
+    publish_lines(lines, "register_topic", folder)
+    publish_lines(lines, "register_topic", folder)
+    schema = spark.read.parquet(f"{folder}/publish=000000").schema
+    got = S.registration_stream(spark, folder, schema, f"{scratch}/published-out", f"{scratch}/published-ckpt").collect()
+    assert [r.num for r in got] == [4]
