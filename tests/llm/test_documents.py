@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,39 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert got == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 8, 10: 10}
 
 
+def test_classes_of_a_large_loose_group_equal_brute_force(spark):
+    rng = random.Random(12)
+    base = prose(50, 150).split()
+    # made-up copies with own words in 2 to 6 places: many pairs lie just above or below the threshold
+    copies = []
+    for i in range(160):
+        words = list(base)
+        for k in rng.sample(range(150), rng.randint(2, 6)):
+            words[k] = f"own{i}x{k}"
+        copies.append(" ".join(words))
+    texts = [*copies, *(f"{copies[0]} {prose(100 + i, 300)}" for i in range(20))]
+    docs = documents(spark, texts)
+    common = near_duplicates.common_shingles(docs)
+    column = pa.array(texts)
+    links = [(i, int(j)) for i in range(len(texts)) for j in np.flatnonzero(near_duplicates.jaccard(pa.array([texts[i]] * len(texts)), column, common) >= 0.8)]
+    least = list(range(len(texts)))
+    while any(least[i] != least[j] for i, j in links):
+        for i, j in links:
+            least[i] = least[j] = min(least[i], least[j])
+    assert 10 < len(set(least)) < 170
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == dict(enumerate(least))
+
+
+def test_block_similarities_equal_those_of_pairs():
+    texts = pa.array([prose(1), f"{prose(1)} more", "a b c d e f " * 9, "a b c d e f " * 7, None, "", "one"])
+    common = np.empty(0, np.uint64), np.empty(0)
+    asked = np.array([True, False, True, False, True, False, False])
+    got = near_duplicates.similarities(texts, asked, common)
+    pairs = [[near_duplicates.jaccard(texts.take([i]), texts.take([j]), common)[0] for j in np.flatnonzero(~asked)] for i in np.flatnonzero(asked)]
+    assert np.allclose(got, pairs, atol=1e-5)
+
+
 def test_weighted_samples_agree_as_often_as_the_sets_are_similar():
     rng = np.random.default_rng(5)
     hashes = np.sort(rng.integers(0, 1 << 44, 3000, dtype=np.uint64))
