@@ -118,9 +118,16 @@ def watched_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _video(spark, data_dir)["video_interval"].select(*A.VIDEO_KEY, "play_interval")
 
 
+def _watch_time(spark: SparkSession, data_dir: str, source: str | None = None,
+                max_per_trigger: int | None = None) -> dict[str, DataFrame]:
+    inputs, wh = context(spark, data_dir)
+    src, schema = _source(inputs, "learn_play_log", source)
+    return S.watch_time_stream(spark, src, schema, wh.serving("video"), wh.checkpoint("video"), max_per_trigger)
+
+
 def _rollup(dimension: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return _video(spark, data_dir)[S.ROLLUP_TABLES[dimension]].select(dimension, "totaltime")
+        return _watch_time(spark, data_dir)[S.ROLLUP_TABLES[dimension]].select(dimension, "totaltime")
     run.__name__ = f"watch_time_by_{dimension}"
     run.__doc__ = f"Running wall-clock watch seconds per {dimension}."
     return run
@@ -135,7 +142,7 @@ watch_time_by_subject = _rollup("subjectid")
 
 def watch_time_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five running watch-time tables as one long result."""
-    tables = _video(spark, data_dir)
+    tables = _watch_time(spark, data_dir)
     parts = [tables[t].select(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("key_value"), "totaltime")
              for d, t in S.ROLLUP_TABLES.items()]
     return reduce(DataFrame.unionByName, parts)

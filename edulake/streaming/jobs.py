@@ -226,16 +226,13 @@ ROLLUP_TABLES = {
 
 def video_learning_stream(spark: SparkSession, source: str, schema: T.StructType, root: str, checkpoint: str,
                           max_per_trigger: int | None = None) -> dict[str, DataFrame]:
-    """Watch time per learner, courseware and video (`video_learn_detail`), merged
-    ranges (`video_interval`), and running wall seconds per chapter, courseware,
-    education type, device and subject (five serving tables).
+    """Watch time per learner, courseware and video (`video_learn_detail`) and
+    merged ranges (`video_interval`).
 
     The per-key fold runs in `applyInPandasWithState` (the only Python in the
-    streaming plans): ranges must be merged play by play in order. The five
-    rollups are one streaming aggregate over (dimension, value) pairs.
+    streaming plans): ranges must be merged play by play in order.
     """
-    stream = read_topic(spark, source, schema, max_per_trigger)
-    p = A.plays(stream)
+    p = A.plays(read_topic(spark, source, schema, max_per_trigger))
     detail = KeyedUpserts(spark, f"{root}/video_learn_detail", A.VIDEO_KEY)
     interval = KeyedUpserts(spark, f"{root}/video_interval", A.VIDEO_KEY)
     folded = p.select(*A.VIDEO_KEY, "ts", "te", "ps", "pe").groupBy(*A.VIDEO_KEY).applyInPandasWithState(
@@ -248,7 +245,14 @@ def video_learning_stream(spark: SparkSession, source: str, schema: T.StructType
         df.unpersist()
 
     run(folded, "video_watch_time", f"{checkpoint}/video", video_batch)
+    return {"video_learn_detail": detail.read(), "video_interval": interval.read()}
+
 
+def watch_time_stream(spark: SparkSession, source: str, schema: T.StructType, root: str, checkpoint: str,
+                      max_per_trigger: int | None = None) -> dict[str, DataFrame]:
+    """Running wall seconds per chapter, courseware, education type, device and
+    subject: five serving tables of one streaming sum over (dimension, value) pairs."""
+    p = A.plays(read_topic(spark, source, schema, max_per_trigger))
     tables = {d: KeyedUpserts(spark, f"{root}/{t}", [d]) for d, t in ROLLUP_TABLES.items()}
     types = dict(p.dtypes)
 
@@ -261,9 +265,7 @@ def video_learning_stream(spark: SparkSession, source: str, schema: T.StructType
         df.unpersist()
 
     run(A.watch_time_rollups(p), "watch_time_rollups", f"{checkpoint}/rollups", rollup_batch)
-    out = {"video_learn_detail": detail.read(), "video_interval": interval.read()}
-    out.update({t: tables[d].read() for d, t in ROLLUP_TABLES.items()})
-    return out
+    return {t: tables[d].read() for d, t in ROLLUP_TABLES.items()}
 
 
 # -- raw archive -------------------------------------------------------------------------------------

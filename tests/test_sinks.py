@@ -6,8 +6,10 @@ from __future__ import annotations
 from collections import defaultdict
 
 from edulake.jobs import activity, members
+from edulake.jobs.common import Inputs
 from edulake.sinks.serving import BatchSnapshots, KeyedUpserts
 from edulake.sinks.warehouse import Warehouse
+from edulake.sources.tables import days as list_days
 
 
 def rows(df):
@@ -48,6 +50,13 @@ def test_upsert_jobs_ignore_a_replayed_batch(spark, sf001):
     assert rows(activity.watch_time_upsert_add(spark, sf001)) == totals
 
 
+def test_first_daily_run_starts_from_the_full_earlier_history(spark, sf001, scratch):
+    inputs = Inputs(spark, sf001)
+    days = list_days(inputs.raw("member_pay_log"))
+    got = members.apply_history_days(spark, inputs, Warehouse(spark, f"{scratch}/wh_history"), days[-1:])
+    assert rows(got) == rows(members.member_pay_history(spark, sf001).select(got.columns))
+
+
 def test_history_has_one_open_version_and_no_overlap(spark, sf001):
     history = members.member_pay_history(spark, sf001).collect()
     by_member = defaultdict(list)
