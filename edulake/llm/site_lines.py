@@ -2,35 +2,86 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edulake.llm.native_text import WHITE, split_lines
+from edulake.llm.native_text import WHITE, split_lines, split_words
 from edulake.llm.storage import read_corpus, written
 
 MOST = 0.05
 LEAST_PAGES = 5
+#: Pages with a smaller share of text of their own are copies.
+OWN = 0.1
+LONG_LINE = 10
+STRAYS = 0.2
 
 
 def _key(line: Column) -> Column:
     return F.unhex(F.md5(F.trim(line, F.lit(WHITE))))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _alike(line: Column) -> Column:
+    """A hash that a line of ten words and more mostly keeps if one of them changes."""
+    pairs = lambda words: F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
+    least = lambda words: F.when(F.size(words) >= LONG_LINE, F.array_min(pairs(words)))
+    return F.coalesce(_once(split_words(line), least), F.xxhash64(F.trim(line, F.lit(WHITE))))
+
+
+def _body(lines: Column, versions: Column) -> Column:
+    """Stands for the longest line that other pages lack, or of all lines if those are hardly any text."""
+    hashed = F.transform(lines, lambda x: F.struct(F.length(x).alias("n"), _alike(x).alias("hash")))
+    letters = lambda side: F.aggregate(side, F.lit(0), lambda n, x: n + x["n"])
+    longest = lambda every: _once(
+        F.filter(every, lambda x: ~F.array_contains(versions, x["hash"])),
+        lambda own: F.array_max(F.when(letters(own) >= OWN * letters(every), own).otherwise(every))["hash"])
+    return _once(hashed, longest)
+
+
+def _keyed(pages: DataFrame, keys: Column) -> DataFrame:
+    """A row for each line of each text; the null key stands for the page itself."""
+    every = F.concat(F.coalesce(keys, F.array().cast("array<binary>")), F.array(F.lit(None).cast("binary")))
+    return pages.withColumn("key", F.explode(every)).drop("lines", "shared").distinct()
+
+
+def _frequent(counts: DataFrame, most: float, least_pages: int, label: str) -> DataFrame:
+    """`site` and `shared`, the keys counted often enough, from `site`, `key` and `n`."""
+    counts = written(counts.where(F.col("key").isNull() | (F.col("n") >= least_pages)), label)
+    totals = counts.where("key is null").select("site", F.col("n").alias("pages"))
+    often = counts.where("key is not null").join(totals, "site").where(F.col("n") > most * F.col("pages"))
+    return often.groupBy("site").agg(F.sort_array(F.collect_list("key")).alias("shared"))
+
+
 def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text", most: float = MOST, least_pages: int = LEAST_PAGES) -> DataFrame:
     """`site` and `boilerplate`, the digests of its lines on more than `most` of its pages.
 
     A line counts once a page, without white space around it. It must be on at
     least `least_pages` pages, so that a site of a few pages keeps its text. A
     site has at most (mean lines a page) / `most` such lines.
+
+    Copies count as one page, or an article published many times would pass for
+    boilerplate. Equal texts are counted once. Lines that are still frequent are
+    counted again, with pages as one whose longest line of their own is alike; a
+    shared line with a changed word is not a line of their own.
+    A changed word can make a copy look like a page of its own, so a group of
+    copies is granted a fifth of its size in such strays.
     """
-    pages = docs.where(F.col(site).isNotNull()).select(F.col(site).alias("site"), split_lines(F.col(text)).alias("lines"))
-    keys = F.array_distinct(F.transform("lines", _key))
-    # the null key stands for the page itself, so one aggregate counts lines and pages
-    keyed = pages.select("site", F.explode(F.concat(F.coalesce(keys, F.array().cast("array<binary>")), F.array(F.lit(None).cast("binary")))).alias("key"))
-    counts = written(keyed.groupBy("site", "key").agg(F.count("*").alias("n")).where(F.col("key").isNull() | (F.col("n") >= least_pages)), "line-counts")
-    totals = counts.where("key is null").select("site", F.col("n").alias("pages"))
-    often = counts.where("key is not null").join(totals, "site").where(F.col("n") > most * F.col("pages"))
-    return often.groupBy("site").agg(F.sort_array(F.collect_list("key")).alias("boilerplate"))
+    pages = docs.where(F.col(site).isNotNull()).select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), split_lines(F.col(text)).alias("lines"))
+    counts = _keyed(pages, F.array_distinct(F.transform("lines", _key))).groupBy("site", "key").agg(F.count("*").alias("n"))
+    shared = written(_frequent(counts, most, least_pages, "line-counts"), "shared-lines")
+    suspects = pages.join(shared, "site")
+    common = F.filter("lines", lambda x: F.array_contains("shared", _key(x)))
+    versions = suspects.select("site", F.explode(F.array_distinct(F.transform(common, _alike))).alias("hash")).groupBy("site").agg(F.collect_set("hash").alias("versions"))
+    bodies = suspects.join(written(versions, "line-versions"), "site").select("site", "page", "lines", "shared", _body(F.col("lines"), F.col("versions")).alias("body"))
+    groups = _keyed(bodies, F.array_intersect(F.transform("lines", _key), "shared")).groupBy("site", "key", "body").agg(F.count("*").alias("copies"))
+    n = F.when(F.col("copies") == 1, 1.0).otherwise(1 - STRAYS * F.col("copies"))
+    return _frequent(groups.groupBy("site", "key").agg(F.sum(n).alias("n")), most, least_pages, "page-counts").withColumnRenamed("shared", "boilerplate")
 
 
 def without_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", most: float = MOST, least_pages: int = LEAST_PAGES) -> DataFrame:

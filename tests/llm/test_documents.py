@@ -112,6 +112,20 @@ def test_frequent_lines_of_a_site_are_dropped(spark):
     assert sorted(got, key=str) == sorted([*expected, ("small", "Menu\nkept", 0), ("small", None, 0), ("small", "", 0), (None, "Menu", 0)], key=str)
 
 
+def test_copies_of_an_article_are_not_boilerplate(spark):
+    article = [prose(100 + k, 30) for k in range(6)]
+    near = [[*article[: i % 6], " ".join([*article[i % 6].split()[:-1], f"changed{i}"]), *article[i % 6 + 1 :]] for i in range(60)]
+    own = [[prose(200 + i, 12)] for i in range(40)]
+    large, small = [*[article] * 40, *near, *own], [*near[:6], *own]
+    texts = lambda pages: ["\n".join(lines) for lines in pages]
+    with_notice = [[prose(99, 25), *lines] for lines in large]
+    docs = documents(spark, texts(with_notice)).union(documents(spark, texts(small), "small"))
+    cleaned = site_lines.without_boilerplate(docs).cache()
+    assert sorted((r.source, r.text) for r in cleaned.collect()) == sorted([("site", t) for t in texts(large)] + [("small", t) for t in texts(small)])
+    classes = near_duplicates.near_duplicate_classes(cleaned.where("source = 'site'"))
+    assert classes.select("class_id").distinct().count() == 1 + len(own)
+
+
 def test_passages_are_found_in_spite_of_replaced_words(spark):
     item = prose(7, 40).split()
     changed = [w if k % 11 else "other" for k, w in enumerate(item)]
