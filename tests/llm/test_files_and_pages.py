@@ -68,3 +68,11 @@ def test_runs_that_a_host_repeats_are_removed(spark):
     pages = spark.createDataFrame([(i, f"http://{'h' if i < 3 else 'other'}/{i}", f"<div>{notice}</div><p>{i} is a text of its own</p>") for i in range(4)], "page_id long, url string, html string")
     got = {r.page_id: r.text for r in main_text.main_text(pages).collect()}
     assert got == {i: f"{i} is a text of its own" for i in range(3)} | {3: f"{notice} 3 is a text of its own"}
+
+
+def test_an_article_at_two_addresses_keeps_its_text(spark):
+    notice = " ".join(f"notice{k}" for k in range(15))
+    article = [f"word{k}" for k in range(150)]
+    texts = [" ".join(article), " ".join(article), " ".join([*article[:70], "changed", *article[71:]]), " ".join(f"other{k}" for k in range(30))]
+    pages = spark.createDataFrame([(i, f"http://h/{i}", f"<div>{notice}</div><p>{x}</p>") for i, x in enumerate(texts)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.main_text(pages).collect()} == dict(enumerate(texts))
