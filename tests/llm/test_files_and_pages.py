@@ -82,3 +82,9 @@ def test_wrappers_named_after_their_surroundings_are_read():
     page = '<html class="has-navbar header"><body class="menu"><div class="content no-sidebar"><main id="x">Text</main></div></body></html>'
     assert main_text.blocks(page) == (["Text"], True)
     assert main_text.blocks('<div class="with-sidebar">Text<div class="box site-footer">a</div><div id=main-nav>b</div><p class="cookie-notice">c</p></div>') == (["Text"], False)
+
+
+def test_short_blocks_that_a_host_repeats_are_removed(spark):
+    texts = [" ".join(f"word{i}x{k}" for k in range(20)) for i in range(3)]
+    pages = spark.createDataFrame([(i, f"http://h/{i}", f"<p>{x}</p><div>All rights reserved</div>") for i, x in enumerate(texts)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.main_text(pages).collect()} == dict(enumerate(texts))
