@@ -16,6 +16,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -27,9 +28,11 @@ from edulake.llm.storage import written
 
 CRLF = b"\r\n"
 ARC_SCHEMA = "record_id string, url string, ip string, date string, content_type string, http string, payload binary, payload_bytes long, payload_digest string"
+REJECT_SCHEMA = "file string, offset long, n_bytes long"
 WARC_SCHEMA = "record_id string, record_type string, refers_to string, url string, date string, http string, payload_bytes long, payload_digest string"
 FIELDS = {1: ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"],
           2: ["URL", "IP-address", "Archive-date", "Content-type", "Result-code", "Checksum", "Location", "Offset", "Filename", "Archive-length"]}
+_URL, _DATE, _LENGTH = re.compile(r"[a-zA-Z][\w+.-]*:"), re.compile(r"(?:19|20)[0-9]{6,12}"), re.compile(r"[0-9]{1,10}")
 
 
 def digest(payload: bytes) -> str:
@@ -42,39 +45,73 @@ def _stream(content: memoryview | bytes) -> io.BufferedIOBase:
     return gzip.GzipFile(fileobj=raw) if bytes(content[:2]) == b"\x1f\x8b" else raw
 
 
+def _header(line: bytes, fields: list[str]) -> dict[str, str] | None:
+    """The fields of a header line, by the given names or else those of a version."""
+    for names in [FIELDS[1]] if line.startswith(b"filedesc:") else [fields, *FIELDS.values()]:
+        # a URL may hold spaces, the other fields do not
+        values = line.rstrip(CRLF).decode("utf-8", "replace").rsplit(" ", len(names) - 1)
+        header = dict(zip(names, values, strict=False))
+        if len(values) == len(names) and _LENGTH.fullmatch(values[-1]) and _URL.match(values[0]) and _DATE.fullmatch(header.get("Archive-date", "19700101")):
+            return header | {"Archive-length": values[-1]}
+    return None
+
+
+def _record(name: str, at: int, header: dict[str, str], body: bytes) -> dict:
+    http, end, payload = body.partition(CRLF * 2) if body.startswith(b"HTTP/") else (b"", b"", body)
+    date = header.get("Archive-date", "").ljust(14, "0")
+    return {
+        "record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{at}')}", "url": header["URL"], "ip": header.get("IP-address"),
+        "date": f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:14]}Z", "content_type": header.get("Content-type"),
+        "http": http.decode("latin-1"), "payload": payload, "payload_bytes": len(payload), "payload_digest": digest(payload),
+    }
+
+
 def parse_arc(name: str, content: bytes) -> Iterator[dict]:
     """The records of one ARC file, of version 1 or 2, plain or compressed.
 
     The version block names the fields; a file without one is read as version 1.
-    A header line that does not fit, or a record that ends early, ends the file.
+    Where a header line or a declared length is wrong, reading goes on at the
+    next header line. What is skipped comes as a reject of `file`, `offset` and
+    `n_bytes`, counted in the uncompressed file.
     """
-    stream, fields, at = _stream(content), FIELDS[1], 0
-    while line := stream.readline():
+    stream, fields, at, lost = _stream(content), FIELDS[1], 0, None
+    held = None  # the last record, until what follows it confirms its length
+    while True:
+        start = stream.tell()
+        line = stream.readline()
         at += 1
-        if not line.strip():
+        if line and not line.strip():
+            if held:
+                held["closed"] = True
             continue
-        # a URL may hold spaces, the other fields do not
-        values = line.rstrip(CRLF).decode("utf-8", "replace").rsplit(" ", len(FIELDS[1]) - 1 if line.startswith(b"filedesc:") else len(fields) - 1)
-        if not values[-1].isdigit():
-            return
-        body = stream.read(int(values[-1]))
-        if len(body) < int(values[-1]):
-            return
-        if values[0].startswith("filedesc:"):
-            lines = body.decode("utf-8", "replace").splitlines()
-            version = int(lines[0].split()[0]) if lines and lines[0][:1].isdigit() else 1
-            fields = lines[1].split() if len(lines) > 1 else FIELDS.get(version, FIELDS[1])
+        header = _header(line, fields)
+        if held:
+            if line and not header and not (held["closed"] and not any(_header(x, fields) for x in held["body"].split(b"\n"))):
+                lost = held["start"]
+                stream.seek(held["behind"])
+                held = None
+                continue
+            if not held["header"]["URL"].startswith("filedesc:"):
+                yield _record(name, held["at"], held["header"], held["body"])
+            held = None
+        behind = stream.tell()
+        body = stream.read(int(header["Archive-length"])) if header else b""
+        if header and len(body) < int(header["Archive-length"]):
+            stream.seek(behind)
+            header = None
+        if line and not header:
+            lost = start if lost is None else lost
             continue
-        if len(values) != len(fields):
+        if lost is not None:
+            yield {"file": name, "offset": lost, "n_bytes": start - lost}
+            lost = None
+        if not line:
             return
-        header = dict(zip(fields, values, strict=True))
-        http, end, payload = body.partition(CRLF * 2) if body.startswith(b"HTTP/") else (b"", b"", body)
-        date = header.get("Archive-date", "").ljust(14, "0")
-        yield {
-            "record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{at}')}", "url": header["URL"], "ip": header.get("IP-address"),
-            "date": f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:14]}Z", "content_type": header.get("Content-type"),
-            "http": http.decode("latin-1"), "payload": payload, "payload_bytes": len(payload), "payload_digest": digest(payload),
-        }
+        held = {"start": start, "behind": behind, "at": at, "header": header, "body": body, "closed": False}
+        if header["URL"].startswith("filedesc:"):
+            lines = body.decode("utf-8", "replace").splitlines()
+            version = int(lines[0].split()[0]) if lines and _LENGTH.fullmatch(lines[0].split(" ")[0]) else 1
+            fields = lines[1].split() if len(lines) > 1 and lines[1].startswith("URL ") else FIELDS.get(version, FIELDS[1])
 
 
 def _batches(records: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -94,15 +131,24 @@ def _arrow(ddl: str) -> pa.Schema:
     return pa.schema([(name, kinds[kind]) for name, kind in (x.split() for x in ddl.split(", "))])
 
 
-def arc_records(files: DataFrame) -> DataFrame:
-    """The records of ARC files, given as rows of Spark's `binaryFile` source."""
-
+def _parsed(files: DataFrame, schema: str, rejects: bool) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column(0), batch.column(1), strict=True):
-                yield from _batches(parse_arc(path.as_py().rsplit("/", 1)[-1], content.as_buffer()), _arrow(ARC_SCHEMA))
+                every = parse_arc(path.as_py().rsplit("/", 1)[-1], content.as_buffer())
+                yield from _batches((x for x in every if ("offset" in x) == rejects), _arrow(schema))
+
+    return files.select("path", "content").mapInArrow(parse, schema)
+
+
+def arc_records(files: DataFrame) -> DataFrame:
+    """The records of ARC files, given as rows of Spark's `binaryFile` source."""
+    return _parsed(files, ARC_SCHEMA, rejects=False)
+
 
-    return files.select("path", "content").mapInArrow(parse, ARC_SCHEMA)
+def arc_rejects(files: DataFrame) -> DataFrame:
+    """The stretches of ARC files that hold no readable record."""
+    return _parsed(files, REJECT_SCHEMA, rejects=True)
 
 
 def warc_record(row: dict) -> bytes:
@@ -121,12 +167,13 @@ def warc_record(row: dict) -> bytes:
     return b"WARC/1.0\r\n" + head.encode() + CRLF + block + CRLF + b"\r"
 
 
-def convert(files: DataFrame, folder: str, rank: Column | None = None) -> None:
+def convert(files: DataFrame, folder: str, rank: Column | None = None) -> DataFrame:
     """Write the records of ARC files as compressed WARC files into a new folder.
 
     Of records with equal payloads that with the highest `rank` (a number from
     the columns of `arc_records`; by default the date) keeps it. Ties go to the
-    highest identifier. Empty payloads count as equal.
+    highest identifier. Empty payloads count as equal. Returns the stretches
+    that could not be read, as `arc_rejects` does.
     """
     records = arc_records(files)
     order = F.struct((F.col("date") if rank is None else rank).alias("rank"), "record_id")
@@ -140,6 +187,7 @@ def convert(files: DataFrame, folder: str, rank: Column | None = None) -> None:
 
     built = records.join(revisits, "record_id", "left").mapInArrow(build, "record binary")
     built.select(F.col("record").cast("string")).write.option("compression", "gzip").text(folder)
+    return arc_rejects(files)
 
 
 def parse_warc(content: bytes) -> Iterator[dict]:

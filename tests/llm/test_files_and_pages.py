@@ -41,6 +41,22 @@ def test_legacy_archives_become_warc(spark, scratch):
     assert got["dns:b"].date == "2024-01-02T03:04:05Z"
 
 
+def test_records_behind_damage_are_read(spark):
+    # Made-up archives, damaged on purpose.
+    whole = arc(2, [(f"http://a/{k}", b"text %d\n of a page" % k) for k in range(6)])
+    second, third = whole.index(b"http://a/1"), whole.index(b"http://a/2")
+    line = whole[second : whole.index(b"\n", second)]
+    damaged = {"header": line[:-2] + b"x", "long": line[:-2] + b"150", "short": line[:-2] + b"9", "endless": line[:-2] + b"99999"}
+    files = [(f"{name}.arc", whole.replace(line, bad)) for name, bad in damaged.items()]
+    files += [("packed.arc", gzip.compress(files[1][1])), ("version.arc", b"?" + whole), ("whole.arc", whole)]
+    source = spark.createDataFrame(files, "path string, content binary")
+    got = sorted(r.url for r in archives.arc_records(source).collect())
+    assert got == sorted([f"http://a/{k}" for k in (0, 2, 3, 4, 5)] * 5 + [f"http://a/{k}" for k in range(6)] * 2)
+    rejects = {r.file: (r.offset, r.n_bytes) for r in archives.arc_rejects(source).collect()}
+    changed = {f"{name}.arc": (second, third - second + len(bad) - len(line)) for name, bad in damaged.items()}
+    assert rejects == changed | {"packed.arc": changed["long.arc"], "version.arc": (0, whole.index(b"http://a/0") + 1)}
+
+
 def test_lengths_across_blocks(spark):
     rng = np.random.default_rng(1)
     files = {f"f{k}": [*map(int, rng.integers(1, 50, k % 4))] + [0] * (k % 3) + [40] for k in range(12)}
