@@ -3,6 +3,7 @@
 A seed looks at ten words in a row and ignores some positions, so it still hits
 where an ignored word was replaced. Each hit is verified on the words around
 it: of twenty aligned words (all, if the item has fewer) four fifths must agree.
+Items shorter than a seed must be in the document word for word.
 """
 
 from __future__ import annotations
@@ -33,19 +34,29 @@ def _spans(df: DataFrame, words: str) -> DataFrame:
     return placed.withColumn("seed", F.explode(F.array(*[F.xxhash64(F.lit(k), *counts(seed)) for k, seed in enumerate(SEEDS)])))
 
 
+def _whole_items(texts: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """Every place where a text holds all words of an item, for items of the given lengths."""
+    sized = texts.withColumn("compared", F.explode(F.array(*map(F.lit, lengths)))).where(F.size("words") >= F.col("compared"))
+    placed = sized.withColumn("position", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("compared"))))
+    placed = placed.select("doc_id", "position", "compared", F.slice("words", F.col("position") + 1, F.col("compared")).alias("item"))
+    side = F.broadcast(items) if items.count() <= BROADCAST_ROWS else items
+    return placed.join(side, "item").select("doc_id", "item_id", "position", "compared", F.col("compared").alias("agreeing"))
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """`doc_id` and `item_id` of every document that holds a passage of an item.
 
     `position` is the word of the document where the item begins (below 0 if its
     beginning is missing), `agreeing` of `compared` words are equal there. Items
-    and texts of fewer than ten words, and null ones, match nothing. Repeated
-    rows give one row. The seeds of the items are broadcast if they are at most
+    of fewer than ten words match only as a whole; null ones and those without
+    words match nothing. Repeated rows give one row. The seeds of the items are broadcast if they are at most
     a million rows, otherwise both sides are shuffled.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), word_hashes(F.col(item_text)).alias("item"))
     seeds = written(_spans(items, "item").withColumnRenamed("at", "item_at").dropDuplicates(["item_id", "item_at", "seed"]), "benchmark-seeds")
     side = F.broadcast(seeds) if seeds.count() <= BROADCAST_ROWS else seeds
-    places = _spans(docs.select(F.col(doc_id).alias("doc_id"), word_hashes(F.col(text)).alias("words")), "words")
+    texts = docs.select(F.col(doc_id).alias("doc_id"), word_hashes(F.col(text)).alias("words"))
+    places = _spans(texts, "words")
     hits = places.join(side, "seed").withColumn("position", F.col("at") - F.col("item_at"))
     size = F.least(F.size("item"), F.lit(AROUND))
     first = F.least(F.greatest(F.floor((F.col("item_at") - (AROUND - SPAN) // 2) / 5) * 5, F.lit(0)), F.size("item") - size).cast("int")
@@ -57,8 +68,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
         part("words", F.col("position") + F.col("first")).alias("words"), part("item", F.col("first")).alias("item"),
     ).dropDuplicates(["doc_id", "item_id", "position", "first"])
     agreeing = F.size(F.filter(F.zip_with("words", "item", lambda a, b: a == b), lambda same: same))
-    found = hits.withColumn("agreeing", agreeing).where(F.col("agreeing") >= AGREE * F.col("compared")).groupBy("doc_id", "item_id")
-    best = found.agg(F.max(F.struct("agreeing", (-F.col("position")).alias("place"), "compared")).alias("best"))
+    found = hits.withColumn("agreeing", agreeing).where(F.col("agreeing") >= AGREE * F.col("compared")).select("doc_id", "item_id", "position", "compared", "agreeing")
+    short = items.where(F.size("item").between(1, SPAN - 1)).distinct()
+    lengths = sorted(r.n for r in short.select(F.size("item").alias("n")).distinct().collect())
+    if lengths:
+        found = found.union(_whole_items(texts, short, lengths))
+    best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("agreeing", (-F.col("position")).alias("place"), "compared")).alias("best"))
     return best.select("doc_id", "item_id", (-F.col("best.place")).alias("position"), "best.agreeing", "best.compared")
 
 

@@ -136,6 +136,13 @@ def test_passages_are_found_in_spite_of_replaced_words(spark):
     assert {r.doc_id: r.position for r in got}[0] == 120
 
 
+def test_short_items_are_found_word_for_word(spark):
+    texts = ["Say: what is the capital of Peru?", "what is the capital city of Peru", f"{prose(12)} six times seven {prose(13)}", "six times", None]
+    benchmark = spark.createDataFrame([(1, "What is the capital of Peru?"), (2, "Six times seven"), (3, ""), (4, "?")], "item_id long, text string")
+    got = contamination.benchmark_passages(documents(spark, texts), benchmark).collect()
+    assert {tuple(r) for r in got} == {(0, 1, 1, 6, 6), (2, 2, 120, 3, 3)}
+
+
 @pytest.fixture(scope="module")
 def library():
     import sentencepiece
