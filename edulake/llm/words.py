@@ -99,6 +99,25 @@ def find_words(data: np.ndarray, offsets: np.ndarray, at: np.ndarray = WHITE_SPA
     return starts, np.flatnonzero(last & ~gap) + 1, np.searchsorted(offsets, starts, "right") - 1
 
 
+def spaced_text(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The given words, each followed by one space, with the first byte and the end of each.
+
+    Neighbouring words thus form one stretch of bytes, whatever stood between them.
+    """
+    lengths = ends - starts
+    after = np.cumsum(lengths + 1)
+    text = np.full(after[-1] if len(after) else 0, 32, np.uint8)
+    body = data[spans(starts, lengths)]
+    text[spans(after - lengths - 1, lengths)] = body if fold is None else fold[body]
+    return text, after - lengths - 1, after - 1
+
+
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several stretches, one stretch after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
+
+
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray | None = None) -> np.ndarray:
     """A 64-bit hash of every word; `fold` maps bytes first, such as to lower case."""
     if not len(starts):
