@@ -39,7 +39,7 @@ ENDS = breaks(b".,;:!?\n\v\f\r")
 BETWEEN_WORDS = ENDS | breaks(b" \t")
 TABLE_BITS = 26
 HELD = 1 << 22
-PASS_BYTES = 8 << 20
+SENT = 1 << 18
 
 _BASE = 0xD1342543DE82EF95
 _UNBASE = pow(_BASE, -1, 1 << 64)
@@ -88,10 +88,13 @@ def marked_fingerprints(texts: DataFrame, least: int) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
-        def report() -> pa.RecordBatch:
-            values, n = counted(np.sort(np.concatenate(held)))
+        def report() -> Iterator[pa.RecordBatch]:
+            every = np.concatenate(held)
             held.clear()
-            return pa.record_batch({"fingerprint": values.view(np.int64), "n": n})
+            every.sort()
+            values, n = counted(every)
+            for a in range(0, len(values), SENT):
+                yield pa.record_batch({"fingerprint": values[a : a + SENT].view(np.int64), "n": n[a : a + SENT]})
 
         for batch in batches:
             _, languages = _languages(batch.column(0))
@@ -99,9 +102,9 @@ def marked_fingerprints(texts: DataFrame, least: int) -> np.ndarray:
                 phrases = Phrases(data, offsets, languages[1, first : first + len(offsets) - 1])
                 held += [phrases.fingerprints(phrases.firsts(n), n) for n in (1, 2)]
                 if sum(map(len, held)) >= HELD:
-                    yield report()
+                    yield from report()
         if held:
-            yield report()
+            yield from report()
 
     counts = texts.mapInArrow(tally, "fingerprint long, n long").repartition("fingerprint").groupBy("fingerprint").agg(F.sum("n").alias("n"))
     marked = counts.where(F.col("n") >= least).select(F.shiftrightunsigned("fingerprint", 64 - TABLE_BITS).alias("bit"))
@@ -152,7 +155,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, text: str = "tex
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, languages = _languages(batch.column(0))
-            for first, data, offsets in slices(batch.column(1), PASS_BYTES):
+            for first, data, offsets in slices(batch.column(1)):
                 rows = slice(first, first + len(offsets) - 1)
                 phrases = Phrases(data, offsets, languages[1, rows])
                 of = languages[0, rows].astype(np.int64)
