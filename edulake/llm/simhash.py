@@ -61,9 +61,12 @@ def fingerprints(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     hashes = np.array([xxh64_intdigest(body[a:b], SEED) for a, b in zip(starts[at].tolist(), ends.tolist(), strict=True)], np.uint64)
     owner = rows[at]
     groups = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-    bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    majority = 2 * np.add.reduceat(bits, groups, axis=0, dtype=np.int64) > np.diff(np.r_[groups, len(owner)])[:, None]
-    out[owner[groups]] = np.packbits(majority, axis=1, bitorder="little").view("<u8").ravel()
+    half = np.diff(np.r_[groups, len(owner)])[:, None] / 2
+    octets = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)
+    for k in range(8):  # eight bits at a time, as each takes a byte while it is counted
+        bits = np.unpackbits(octets[:, k, None], axis=1, bitorder="little")
+        majority = np.packbits(np.add.reduceat(bits, groups, axis=0, dtype=np.int64) > half, axis=1, bitorder="little")
+        out[owner[groups]] |= majority[:, 0].astype(np.uint64) << np.uint64(8 * k)
     return out
 
 
