@@ -5,14 +5,14 @@ punctuation marks or line ends. Its occurrences are counted by fingerprints and
 only frequent phrases are ever written out:
 
 1. Prefix polynomials over the word hashes (Rabin-Karp) give the fingerprint of
-   any run of words by one subtraction. Every task counts the words and pairs of
-   its texts by fingerprint, and a shuffle adds the counts up.
-2. The fingerprints that reach the minimum mark the bits of a table of fixed
-   size. A longer phrase can only be frequent if all its pairs are, so a second
-   pass looks at runs of marked pairs alone. For every fingerprint a task keeps
-   a pointer to one occurrence, compares the text of all others with it, and
-   writes the phrase found there with its count. Occurrences that merely share
-   the fingerprint are written as the phrases they are.
+   any run of words by one subtraction. Every task counts the runs of its texts
+   by fingerprint, and a shuffle adds the counts up: of words and pairs first,
+   then of three words. Frequent ones mark the bits of a table of fixed size, and
+   longer runs are only looked at if all their parts are marked.
+2. The last pass writes phrases out. For every fingerprint a task keeps a pointer
+   to one occurrence, compares the text of all others with it, and writes the
+   phrase found there with its count. Occurrences that merely share the
+   fingerprint are written as the phrases they are.
 3. These counts are added up by text, so they are exact. When far more phrases
    are frequent than the table has bits, more rows reach this last shuffle; the
    result stays the same.
@@ -20,6 +20,7 @@ only frequent phrases are ever written out:
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,8 @@ from edulake.llm.storage import read_corpus, written
 from edulake.llm.words import LOWER, breaks, counted, find_words, hash_words, mix, slices, spaced_text, spans
 
 LONGEST = 5
+#: Words and pairs are counted by fingerprint first, then runs of three.
+MARKED = (0, 2, 3)
 LEAST_COUNT = 100
 REPORTED = 2000
 NO_LANGUAGE = "und"
@@ -38,7 +41,7 @@ NO_LANGUAGE = "und"
 ENDS = breaks(b".,;:!?\n\v\f\r")
 BETWEEN_WORDS = ENDS | breaks(b" \t")
 TABLE_BITS = 26
-HELD = 1 << 22
+HELD = 1 << 21
 SENT = 1 << 18
 
 _BASE = 0xD1342543DE82EF95
@@ -78,12 +81,35 @@ def _languages(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return named.dictionary, np.stack([named.indices.to_numpy().astype(np.uint64), codes[named.indices.to_numpy()]])
 
 
-def marked_fingerprints(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit table that marks all words and pairs found at least so often.
+def is_marked(table: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+    bit = fingerprints >> np.uint64(64 - TABLE_BITS)
+    return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-    `texts` has the columns language and text. The table has 2 ** 26 bits for
-    any number of phrases.
+
+def possible_runs(phrases: Phrases, table: np.ndarray, marked: int, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Numbers of words with the first words of all runs that can be frequent.
+
+    The table holds marks for runs of up to `marked` words. A run is possible if
+    all of its words but the first are, all but the last are, and it is marked.
+    """
+    possible = np.ones(len(phrases.starts) + 1, bool)
+    for n in range(1, longest + 1):
+        at = phrases.firsts(n)
+        at = at[possible[at] & possible[at + 1]]
+        if n <= marked:
+            at = at[is_marked(table, phrases.fingerprints(at, n))]
+        possible = np.zeros(len(possible), bool)
+        possible[at] = True
+        yield n, at
+
+
+def with_marks(texts: DataFrame, table: np.ndarray, marked: int, longest: int, least: int) -> np.ndarray:
+    """The table with marks for runs of up to `longest` words that are found `least` times or more.
+
+    `texts` has the columns language and text. `table` has the marks for runs of
+    up to `marked` words. It has 2 ** 26 bits for any number of phrases.
     """
+    known = texts.sparkSession.sparkContext.broadcast(table)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -100,26 +126,20 @@ def marked_fingerprints(texts: DataFrame, least: int) -> np.ndarray:
             _, languages = _languages(batch.column(0))
             for first, data, offsets in slices(batch.column(1)):
                 phrases = Phrases(data, offsets, languages[1, first : first + len(offsets) - 1])
-                held += [phrases.fingerprints(phrases.firsts(n), n) for n in (1, 2)]
+                held += [phrases.fingerprints(at, n) for n, at in possible_runs(phrases, known.value, marked, longest) if n > marked]
                 if sum(map(len, held)) >= HELD:
                     yield from report()
         if held:
             yield from report()
 
     counts = texts.mapInArrow(tally, "fingerprint long, n long").repartition("fingerprint").groupBy("fingerprint").agg(F.sum("n").alias("n"))
-    marked = counts.where(F.col("n") >= least).select(F.shiftrightunsigned("fingerprint", 64 - TABLE_BITS).alias("bit"))
-    cells = marked.groupBy(F.expr("bit div 8").alias("cell")).agg(F.expr("bit_or(shiftleft(1, cast(bit % 8 as int)))").alias("bits"))
-    found = cells.toArrow()
-    table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
-    table[found["cell"].to_numpy()] = found["bits"].to_numpy()
+    frequent = counts.where(F.col("n") >= least).select(F.shiftrightunsigned("fingerprint", 64 - TABLE_BITS).alias("bit"))
+    cells = frequent.groupBy(F.expr("bit div 8").alias("cell")).agg(F.expr("bit_or(shiftleft(1, cast(bit % 8 as int)))").alias("bits")).toArrow()
+    table = table.copy()
+    table[cells["cell"].to_numpy()] |= cells["bits"].to_numpy().astype(np.uint8)
     return table
 
 
-def is_marked(table: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
-    bit = fingerprints >> np.uint64(64 - TABLE_BITS)
-    return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
 def _written_out(phrases: Phrases, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """One occurrence of each different run of n words among those at `at`, and how often it occurs.
 
@@ -150,9 +170,12 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, text: str = "tex
     Other columns are ignored.
     """
     texts = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
-    table = docs.sparkSession.sparkContext.broadcast(marked_fingerprints(texts, least))
+    table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
+    for marked, longest in itertools.pairwise(MARKED):
+        table = with_marks(texts, table, marked, longest, least)
+    known = docs.sparkSession.sparkContext.broadcast(table)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, languages = _languages(batch.column(0))
             for first, data, offsets in slices(batch.column(1)):
@@ -162,20 +185,28 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, text: str = "tex
                 words = np.bincount(of[phrases.rows], minlength=len(names))
                 spoken = np.flatnonzero(words)
                 yield pa.record_batch([names.take(pa.array(spoken)), pa.array([""] * len(spoken), pa.string()), pa.array(np.zeros(len(spoken), np.int32)), pa.array(words[spoken])], ["lang", "phrase", "n_words", "n"])
-                pair = np.zeros(len(phrases.starts) + LONGEST, bool)
-                for n in range(1, LONGEST + 1):
-                    at = phrases.firsts(n)
-                    if n <= 2:
-                        at = at[is_marked(table.value, phrases.fingerprints(at, n))]
-                        pair[at] = n == 2
-                    else:
-                        at = at[np.logical_and.reduce([pair[at + k] for k in range(n - 1)])]
+                for n, at in possible_runs(phrases, known.value, MARKED[-1], LONGEST):
                     at, times = _written_out(phrases, at, n)
                     length = phrases.ends[at + n - 1] - phrases.starts[at]
                     ends = np.r_[0, np.cumsum(length)]
                     body = phrases.text[spans(phrases.starts[at], length)]
-                    found = pa.StringArray.from_buffers(len(at), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(body))
-                    yield pa.record_batch([names.take(pa.array(of[phrases.rows[at]])), found, pa.array(np.full(len(at), n, np.int32)), pa.array(times)], ["lang", "phrase", "n_words", "n"])
+                    text = pa.StringArray.from_buffers(len(at), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(body))
+                    yield pa.record_batch([names.take(pa.array(of[phrases.rows[at]])), text, pa.array(np.full(len(at), n, np.int32)), pa.array(times)], ["lang", "phrase", "n_words", "n"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def report() -> list[pa.RecordBatch]:
+            total = pa.Table.from_batches(held).group_by(["lang", "phrase", "n_words"]).aggregate([("n", "sum")])
+            held.clear()
+            return total.rename_columns({"n_sum": "n"}).select(["lang", "phrase", "n_words", "n"]).to_batches(SENT)
+
+        for batch in found(batches):
+            held.append(batch)
+            if sum(map(len, held)) >= HELD >> 2:
+                yield from report()
+        if held:
+            yield from report()
 
     counts = texts.mapInArrow(read, "lang string, phrase string, n_words int, n long")
     return counts.groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("n_words") == 0))
