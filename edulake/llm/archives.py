@@ -135,7 +135,7 @@ def _parsed(files: DataFrame, schema: str, rejects: bool) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column(0), batch.column(1), strict=True):
-                every = parse_arc(path.as_py().rsplit("/", 1)[-1], content.as_buffer())
+                every = parse_arc(path.as_py(), content.as_buffer())
                 yield from _batches((x for x in every if ("offset" in x) == rejects), _arrow(schema))
 
     return files.select("path", "content").mapInArrow(parse, schema)

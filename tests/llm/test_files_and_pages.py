@@ -41,6 +41,14 @@ def test_legacy_archives_become_warc(spark, scratch):
     assert got["dns:b"].date == "2024-01-02T03:04:05Z"
 
 
+def test_files_of_one_name_keep_every_page(spark, scratch):
+    files = [(f"{year}/p.arc", arc(1, [(f"http://a/{year}", b"text of %d" % year)])) for year in (2023, 2024)]
+    archives.convert(spark.createDataFrame(files, "path string, content binary"), f"{scratch}/warc-of-years")
+    got = archives.read_warc(spark, f"{scratch}/warc-of-years").collect()
+    assert sorted((r.url, r.record_type, r.refers_to) for r in got) == [(f"http://a/{year}", "resource", None) for year in (2023, 2024)]
+    assert {r.payload_digest for r in got} == {archives.digest(b"text of %d" % year) for year in (2023, 2024)}
+
+
 def test_records_behind_damage_are_read(spark):
     # Made-up archives, damaged on purpose.
     whole = arc(2, [(f"http://a/{k}", b"text %d\n of a page" % k) for k in range(6)])
