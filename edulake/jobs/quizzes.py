@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edulake.jobs.common import Inputs, context
+from edulake.plans import difficulty as D
 from edulake.plans import quizzes as Q
 from edulake.sinks.warehouse import Warehouse
 from edulake.sources import specs
@@ -149,3 +150,16 @@ def paper_distinct_learners_approx(spark: SparkSession, data_dir: str) -> DataFr
 def paper_score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of scores per paper view and site."""
     return Q.paper_score_quantiles_approx(Inputs(spark, data_dir).answers)
+
+
+ABILITIES = "learner_ability"
+
+
+def question_difficulty_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Difficulty of every question, from the answers of all days, with the
+    learners' abilities taken out; writes every learner's ability."""
+    inputs, wh = context(spark, data_dir)
+    pairs = D.counted_answers(inputs.answers)
+    learners, questions = D.fit(pairs, wh.scratch())
+    wh.replace_table(learners, ABILITIES)
+    return D.question_report(pairs, questions)

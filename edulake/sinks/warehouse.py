@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,34 @@ def lineage_dir(spark: SparkSession, fallback: str) -> str:
     return value.rstrip("/")
 
 
+class Scratch:
+    """Intermediate tables of one run, in a new folder of their own under `base`.
+
+    A table is written once and read back, which cuts its lineage and survives
+    the loss of executors.
+    """
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.folder = f"{base}/scratch-{uuid.uuid4().hex}"
+        self.paths: list[str] = []
+        self.written = 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        self.written += 1
+        path = f"{self.folder}/{self.written:06d}"
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def keep_last(self, n: int) -> None:
+        """Delete all tables written so far but the last `n`."""
+        for path in self.paths[:-n]:
+            fs, hpath = _hadoop_fs(self.spark, path)
+            fs.delete(hpath, True)
+        self.paths = self.paths[-n:]
+
+
 class Warehouse:
     """A folder of tables, one sub-folder per table."""
 
@@ -86,6 +115,9 @@ class Warehouse:
         base = lineage_dir(self.spark, f"{self.root}/_lineage")
         return f"{base}/edulake_{self._tag}"
 
+    def scratch(self) -> Scratch:
+        return Scratch(self.spark, self.lineage())
+
     def checkpoint(self, name: str) -> str:
         """Checkpoint location of a streaming job, in the shared checkpoint folder."""
         return f"{self.lineage()}/streams/{name}"
