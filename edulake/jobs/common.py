@@ -31,8 +31,8 @@ class Inputs:
     def log_lines(self) -> DataFrame:
         return self.raw("log_lines")
 
-    def log(self, spec: specs.LogSpec, day: str | None = None, lines: DataFrame | None = None) -> DataFrame:
-        return detail.load_json_log(self.log_lines if lines is None else lines, spec, day)
+    def log(self, spec: specs.LogSpec, day: str | None = None, lines: DataFrame | None = None, file_day: bool = False) -> DataFrame:
+        return detail.load_json_log(self.log_lines if lines is None else lines, spec, day, file_day)
 
     def catalog_lines(self, lognames: list[str], day: str | None = None) -> DataFrame:
         """The raw lines of some catalog logs (of one day), kept in memory.

@@ -46,6 +46,10 @@ DIMENSION_TABLES = {
 DETAIL = "dws_user_paper_detail"
 
 
+def _written_dimensions(wh: Warehouse, day: str) -> Q.Dimensions:
+    return Q.Dimensions(*[wh.read_partition(t, dt=day) for t in DIMENSION_TABLES.values()])
+
+
 def build_wide(inputs: Inputs, wh: Warehouse, day: str) -> DataFrame:
     """Write the day's five dimensions, then the answer detail joined to the
     dimensions as written (their file sizes are known, so the planner
@@ -53,8 +57,7 @@ def build_wide(inputs: Inputs, wh: Warehouse, day: str) -> DataFrame:
     dims = Q.Dimensions.build(_snapshots(inputs, day))
     for attr, table in DIMENSION_TABLES.items():
         wh.replace_partitions(getattr(dims, attr), table, compact=True)
-    written = Q.Dimensions(*[wh.read_partition(t, dt=day) for t in DIMENSION_TABLES.values()])
-    wh.replace_partitions(Q.answer_detail(inputs.answers, written, day), DETAIL)
+    wh.replace_partitions(Q.answer_detail(inputs.answers, _written_dimensions(wh, day), day), DETAIL)
     return wh.read_partition(DETAIL, dt=day).select(*Q.DETAIL_COLUMNS)
 
 
@@ -64,36 +67,43 @@ def quiz_wide_daily(spark: SparkSession, data_dir: str, day: str | None = None)
     return build_wide(inputs, wh, day or inputs.quiz_day)
 
 
-def _detail(inputs: Inputs, day: str) -> DataFrame:
-    """The day's answer detail, computed without writing it (reports prune it to
-    the few columns they need)."""
-    return Q.answer_detail(inputs.answers, Q.Dimensions.build(_snapshots(inputs, day)), day)
+def _matched(inputs: Inputs, day: str, match_question: bool = False) -> DataFrame:
+    """The day's answers with the number of detail rows of each."""
+    return Q.matched_answers(inputs.answers, Q.Dimensions.build(_snapshots(inputs, day)), day, match_question)
+
+
+def _extreme_scores(inputs: Inputs, dims: Q.Dimensions, matched: DataFrame, day: str, descending: bool) -> DataFrame:
+    few = Q.answers_with_extreme_scores(inputs.answers.where(F.col("dt") == day), matched, 3, descending)
+    report = Q.paper_top_scores if descending else Q.paper_bottom_scores
+    return report(Q.answer_detail(few, dims, day))
+
+
+def _report_job(report, table: str):
+    def run(spark: SparkSession, data_dir: str, day: str | None = None, match_question: bool = False, **options) -> DataFrame:
+        inputs, wh = context(spark, data_dir)
+        day = day or inputs.quiz_day
+        df = report(_matched(inputs, day, match_question), **options)
+        wh.replace_partitions(df, table)
+        return wh.read_partition(table, dt=day).select(*df.columns)
+    return run
 
 
-def _report_job(report, table: str, two_pass_columns: list[str] | None = None):
+def _extremes_job(descending: bool, table: str):
     def run(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
         inputs, wh = context(spark, data_dir)
         day = day or inputs.quiz_day
-        detail = _detail(inputs, day)
-        if two_pass_columns:
-            # The report reads its rows twice (rank the distinct scores, then
-            # join the winners back); keep the narrow rows instead of joining
-            # the dimensions twice.
-            detail = detail.select(*two_pass_columns).persist()
-        df = report(detail)
+        dims = Q.Dimensions.build(_snapshots(inputs, day))
+        df = _extreme_scores(inputs, dims, Q.matched_answers(inputs.answers, dims, day), day, descending)
         wh.replace_partitions(df, table)
-        if two_pass_columns:
-            detail.unpersist()
         return wh.read_partition(table, dt=day).select(*df.columns)
     return run
 
 
-_RANK_INPUT = [c for c in Q.RANKED_COLUMNS if c != "rk"]
 paper_score_range = _report_job(Q.paper_score_range, "ads_paper_maxdetail")
 paper_score_range.__doc__ = "Highest and lowest score per paper view for the day."
-paper_top_scores = _report_job(Q.paper_top_scores, "ads_top3_userdetail", _RANK_INPUT)
+paper_top_scores = _extremes_job(True, "ads_top3_userdetail")
 paper_top_scores.__doc__ = "Detail rows holding a paper view's three highest distinct scores."
-paper_bottom_scores = _report_job(Q.paper_bottom_scores, "ads_low3_userdetail", _RANK_INPUT)
+paper_bottom_scores = _extremes_job(False, "ads_low3_userdetail")
 paper_bottom_scores.__doc__ = "Detail rows holding a paper view's three lowest distinct scores."
 paper_score_segments = _report_job(Q.paper_score_segments, "ads_paper_scoresegment_user")
 paper_score_segments.__doc__ = "User ids per paper view and score band."
@@ -105,8 +115,6 @@ question_error_rate.__doc__ = "Wrong and right counts and error rate per questio
 REPORTS = {
     "ads_paper_avgtimeandscore": Q.paper_averages,
     "ads_paper_maxdetail": Q.paper_score_range,
-    "ads_top3_userdetail": Q.paper_top_scores,
-    "ads_low3_userdetail": Q.paper_bottom_scores,
     "ads_paper_scoresegment_user": Q.paper_score_segments,
     "ads_user_paper_detail": Q.paper_pass_rate,
     "ads_user_question_detail": Q.question_error_rate,
@@ -118,9 +126,14 @@ def quiz_reports_daily(spark: SparkSession, data_dir: str, day: str | None = Non
     the mean score and mean time per paper view."""
     inputs, wh = context(spark, data_dir)
     day = day or inputs.quiz_day
-    detail = build_wide(inputs, wh, day)
+    build_wide(inputs, wh, day)
+    dims = _written_dimensions(wh, day)
+    matched = Q.matched_answers(inputs.answers, dims, day).persist()
     for table, report in REPORTS.items():
-        wh.replace_partitions(report(detail), table)
+        wh.replace_partitions(report(matched), table)
+    for table, descending in (("ads_top3_userdetail", True), ("ads_low3_userdetail", False)):
+        wh.replace_partitions(_extreme_scores(inputs, dims, matched, day, descending), table)
+    matched.unpersist()
     return wh.read_partition("ads_paper_avgtimeandscore", dt=day).select(
         "paperviewid", "paperviewname", "avgscore", "avgspendtime", "dt", "dn")
 
@@ -134,8 +147,8 @@ def paper_averages_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs, wh = context(spark, data_dir)
     lines = inputs.catalog_lines([s.logname for s in specs.QUIZ_DIMENSIONS])
-    dims = Q.Dimensions.build(Q.Snapshots(lambda spec, _day: inputs.log(spec, None, lines), None))
-    report = Q.paper_averages(Q.answer_detail(inputs.answers, dims, None))
+    dims = Q.Dimensions.build(Q.Snapshots(lambda spec, _day: inputs.log(spec, None, lines, file_day=True), None))
+    report = Q.paper_averages(Q.matched_answers(inputs.answers, dims, None))
     wh.replace_partitions(report, "ads_paper_avgtimeandscore")
     answer_days = inputs.raw("qz_answer_log").select("dt").distinct()
     return wh.read("ads_paper_avgtimeandscore").join(answer_days, "dt", "left_semi").select(

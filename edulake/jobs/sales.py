@@ -60,3 +60,9 @@ def sales_wide_bucketed(spark: SparkSession, data_dir: str, day: str | None = No
             spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", prev)
         return wh.read_partition("dws_salecourse_detail_bucketed", dt=d)
     return _variant(spark, data_dir, day, build)
+
+
+def courses_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of courses in the same paid order, all days, with its lift."""
+    inputs, _ = context(spark, data_dir)
+    return S.courses_bought_together(inputs.cart_lines, inputs.course_payments)

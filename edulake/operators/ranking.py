@@ -59,17 +59,24 @@ def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int,
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
+def top_values(df: DataFrame, keys: list[str], value: str, n: int, descending: bool, rank_col: str = "rk") -> DataFrame:
+    """The n best distinct values of each group with their dense rank.
+
+    NULL counts as a value of its own, ranked after every number when descending
+    and before every number when ascending.
+    """
+    distinct = df.groupBy(*keys, value).agg(F.lit(1).alias("_one")).drop("_one")
+    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
+    return distinct.withColumn(rank_col, F.dense_rank().over(Window.partitionBy(*keys).orderBy(order))).where(F.col(rank_col) <= n)
+
+
 def rows_with_top_values(df: DataFrame, keys: list[str], value: str, n: int, descending: bool,
                          rank_col: str = "rk") -> DataFrame:
     """Every row whose `value` is among the n best distinct values of its group.
 
-    Dense rank; NULL counts as a value of its own, ranked after every number
-    when descending and before every number when ascending.
+    Ranks are those of `top_values`.
     """
-    distinct = df.groupBy(*keys, value).agg(F.lit(1).alias("_one")).drop("_one")
-    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
-    ranked = distinct.withColumn(rank_col, F.dense_rank().over(Window.partitionBy(*keys).orderBy(order)))
-    winners = ranked.where(F.col(rank_col) <= n).select(
+    winners = top_values(df, keys, value, n, descending, rank_col).select(
         *[F.col(k).alias(f"_w_{k}") for k in keys], F.col(value).alias("_w_value"), rank_col
     )
     winners, _ = checked_broadcast(winners)

@@ -305,3 +305,34 @@ def video_watch_time(p: DataFrame) -> DataFrame:
         *VIDEO_KEY, F.col("totaltime").cast("bigint"),
         F.coalesce(F.col("effecttime"), F.lit(0)).cast("bigint").alias("effecttime"),
         F.coalesce(F.col("completetime"), F.lit(0)).cast("bigint").alias("completetime"))
+
+
+VIDEO = ["cwareid", "videoid"]
+
+
+def audience_curve(log: DataFrame) -> DataFrame:
+    """Learners and plays of every stretch of a video over which neither changes.
+
+    Rows equal in every column count once. A play covers [ps, pe); those without
+    a position or with pe <= ps cover nothing, and stretches nobody watched have
+    no row. Every play adds one at its start and takes one at its end, and so
+    does every merged range of a learner. These changes are summed per second of
+    a video before anything is ordered, so a task orders at most as many rows as
+    a video has seconds, however often it was played.
+    """
+    p = log.dropDuplicates().where(F.col("pe") > F.col("ps")).select("uid", *VIDEO, F.col("ps").cast("bigint"), F.col("pe").cast("bigint"))
+    before = Window.partitionBy("uid", *VIDEO).orderBy("ps", "pe").rowsBetween(Window.unboundedPreceding, -1)
+    reached = p.distinct().withColumn("reached", F.max("pe").over(before))
+    # what a play adds to its learner's earlier ones is one range, or nothing
+    ranges = reached.select(*VIDEO, F.greatest("ps", "reached").alias("ps"), "pe").where("pe > ps")
+
+    def changes(ranges: DataFrame, learners: int, plays: int) -> DataFrame:
+        ends = F.array(*[F.struct(F.col(c).alias("at"), F.lit(k * learners).alias("learners"), F.lit(k * plays).alias("plays")) for c, k in (("ps", 1), ("pe", -1))])
+        return ranges.select(*VIDEO, F.inline(ends))
+
+    every = changes(ranges, 1, 0).unionAll(changes(p, 0, 1)).groupBy(*VIDEO, "at").agg(F.sum("learners").alias("learners"), F.sum("plays").alias("plays"))
+    order = Window.partitionBy(*VIDEO).orderBy("at")
+    curve = every.where("learners != 0 or plays != 0").select(
+        *VIDEO, F.col("at").alias("from_second"), F.lead("at").over(order).alias("to_second"),
+        F.sum("learners").over(order).alias("learners"), F.sum("plays").over(order).alias("plays"))
+    return curve.where("plays > 0")

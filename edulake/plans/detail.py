@@ -92,6 +92,6 @@ def load_course_shopping_cart(cart_log: DataFrame) -> DataFrame:
     )
 
 
-def load_json_log(log_lines: DataFrame, spec: specs.LogSpec, day: str | None = None) -> DataFrame:
+def load_json_log(log_lines: DataFrame, spec: specs.LogSpec, day: str | None = None, file_day: bool = False) -> DataFrame:
     """Any JSON dimension log by its spec (vip levels, websites, quiz snapshots...)."""
-    return parse_log(log_lines, spec, day)
+    return parse_log(log_lines, spec, day, file_day)

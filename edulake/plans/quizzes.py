@@ -5,7 +5,8 @@ and do not grow with the answers; Spark's size statistics turn their joins
 with the answer fact into broadcast hash joins, so the fact (and its hot paper
 view) is never shuffled for them. Answers join chapters on chapterid alone, so
 each answer repeats once per (point, question) pair of its chapter: that is the
-grain of the detail table, and the reports count detail rows.
+grain of the detail table, and the reports count detail rows, by the number of matches
+of each answer instead of by repeating it (`matched_answers`).
 
 Reports shuffle only aggregates: every report is a partial + final aggregate,
 and the top/bottom-score reports rank distinct scores rather than rows.
@@ -17,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edulake.functions import columns as C
-from edulake.operators.joins import checked_broadcast_many
-from edulake.operators.ranking import rows_with_top_values
+from edulake.operators.joins import checked_broadcast, checked_broadcast_many
+from edulake.operators.ranking import rows_with_top_values, top_values
 from edulake.sources import specs
 
 
@@ -205,9 +206,12 @@ class Dimensions:
         return cls(dim_chapter(snap), dim_course(snap), dim_major(snap), dim_paper(snap), dim_question(snap))
 
 
-def answer_detail(answers: DataFrame, dims: Dimensions, day: str | None) -> DataFrame:
+def answer_detail(answers: DataFrame, dims: Dimensions, day: str | None, match_question: bool = False) -> DataFrame:
     """Each answer of the day times every match in the five dimensions (119 columns).
 
+    With `match_question`, only the points that the question belongs to match,
+    instead of all points of the answer's chapter.
+
     `score` and `spendtime` are the answer's, `paperid` the paper's; the answer's
     `question_answer` becomes `user_question_answer`. With `day` None, every
     day's answers meet the dimensions of their own day (joins also on `dt`).
@@ -223,7 +227,7 @@ def answer_detail(answers: DataFrame, dims: Dimensions, day: str | None) -> Data
         "chapterid", "chaptername", "chapternum", "chapterallnum", "outchapterid", "chapterlistname",
         "pointid", "questype", "pointyear", "chapter", "pointname", "excisenum", "pointdescribe",
         "pointlevel", "typelist", "point_score", "thought", "remid", "pointnamelist", "typelistids",
-        "pointlist", "dn"] + snap.extra)
+        "pointlist", "dn"] + ["questionid"] * match_question + snap.extra)
     course = _pick(dims.course, [
         "sitecourseid", "courseid", "siteid", "sitecoursename", "coursechapter", ("sequence", "course_sequence"),
         ("status", "course_status"), ("sitecourse_creator", "course_creator"),
@@ -253,14 +257,51 @@ def answer_detail(answers: DataFrame, dims: Dimensions, day: str | None) -> Data
     course, chapter, major, paper, question = [
         d for d, _ in checked_broadcast_many([course, chapter, major, paper, question])]
     out = snap.dated(a.join(course, snap.keys("sitecourseid"))
-           .join(chapter, snap.keys("chapterid"))
+           .join(chapter, snap.keys("chapterid", *["questionid"] * match_question))
            .join(major, snap.keys("majorid"))
            .join(paper, snap.keys("paperviewid"))
            .join(question, snap.keys("questionid")))
     return out.select(*DETAIL_COLUMNS)
 
 
+def matched_answers(answers: DataFrame, dims: Dimensions, day: str | None, match_question: bool = False) -> DataFrame:
+    """The day's answers with the number of rows, `times`, each has in the detail table.
+
+    Every dimension is first reduced to its keys and how often each occurs, so no
+    join repeats an answer: `times` is the product of these numbers. Only a paper
+    view with several names gives a row per name.
+    """
+    snap = Snapshots(None, day)
+    keys = {"chapter": ["chapterid", *["questionid"] * match_question], "course": ["sitecourseid"], "major": ["majorid"],
+            "paper": ["paperviewid", "paperviewname"], "question": ["questionid"]}
+    counts = [getattr(dims, name).groupBy(*snap.keys(*k)).agg(F.count("*").alias(f"n_{name}")) for name, k in keys.items()]
+    rows = answers if day is None else answers.where(F.col("dt") == day)
+    rows = rows.select("userid", "paperviewid", "questionid", "chapterid", "sitecourseid", "majorid", "score", "spendtime",
+                       F.col("question_answer").alias("user_question_answer"), "dn", *snap.extra)
+    for (side, _), k in zip(checked_broadcast_many(counts), keys.values(), strict=True):
+        rows = rows.join(side, snap.keys(*[c for c in k if c != "paperviewname"]))
+    times = F.expr(" * ".join(f"n_{name}" for name in keys))
+    return snap.dated(rows).select("userid", "paperviewid", "paperviewname", "questionid", "score", "spendtime", "user_question_answer", times.alias("times"), "dt", "dn")
+
+
+def answers_with_extreme_scores(answers: DataFrame, matched: DataFrame, k: int, descending: bool) -> DataFrame:
+    """The answers that hold one of the k highest (or lowest) distinct scores of their paper view.
+
+    `matched` are the answers that count. Only these few need to be joined with
+    the dimensions to report them.
+    """
+    best, _ = checked_broadcast(top_values(matched, ["paperviewid"], "score", k, descending).toDF("view", "value", "rk"))
+    return answers.join(best, (F.col("paperviewid") == F.col("view")) & F.col("score").eqNullSafe(F.col("value")), "left_semi")
+
+
 # -- reports --------------------------------------------------------------------------
+#
+# Reports take the detail table or `matched_answers`, whose rows count `times`.
+
+
+def _times(rows: DataFrame):
+    return F.col("times") if "times" in rows.columns else F.lit(1)
+
 
 PAPER_KEYS = ["paperviewid", "paperviewname", "dn"]
 
@@ -271,12 +312,12 @@ def paper_averages(detail: DataFrame, day_col: str = "dt") -> DataFrame:
     Means come from exact integer sums, so no intermediate rounding can tip a
     half. Keys include `day_col`, so one call covers any number of days.
     """
-    keys = ["paperviewid", "paperviewname", day_col, "dn"]
+    keys, times = ["paperviewid", "paperviewname", day_col, "dn"], _times(detail)
     agg = detail.groupBy(*keys).agg(
-        F.sum((F.col("score") * 10).cast("bigint")).alias("s10"),
-        F.count("score").alias("n_score"),
-        F.sum("spendtime").alias("spend"),
-        F.count(F.lit(1)).alias("n"),
+        F.sum((F.col("score") * 10).cast("bigint") * times).alias("s10"),
+        F.sum(F.when(F.col("score").isNotNull(), times)).alias("n_score"),
+        F.sum(F.col("spendtime") * times).alias("spend"),
+        F.sum(times).alias("n"),
     )
     return agg.select(
         "paperviewid", "paperviewname",
@@ -326,8 +367,8 @@ def paper_score_segments(detail: DataFrame) -> DataFrame:
     the report's value and is built once per group.
     """
     keys = PAPER_KEYS + ["dt", "score_segment"]
-    per_user = detail.select(*PAPER_KEYS, "dt", "userid", score_band().alias("score_segment")) \
-        .groupBy(*keys, "userid").agg(F.count(F.lit(1)).alias("cnt"))
+    per_user = detail.select(*PAPER_KEYS, "dt", "userid", score_band().alias("score_segment"), _times(detail).alias("times")) \
+        .groupBy(*keys, "userid").agg(F.sum("times").alias("cnt"))
     grouped = per_user.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("userid", "cnt"))).alias("u"))
     ids = F.flatten(F.transform("u", lambda x: F.array_repeat(x["userid"].cast("string"), x["cnt"].cast("int"))))
     return grouped.select("paperviewid", "paperviewname", "score_segment",
@@ -338,23 +379,32 @@ def _rate(part: str, other: str):
     return C.half_up_ratio(part, F.col(part) + F.col(other), 2, "decimal(4,2)")
 
 
-def paper_pass_rate(detail: DataFrame, pass_mark: int = 60) -> DataFrame:
-    """Fail is 0..pass_mark inclusive, pass above it; only papers with both."""
+def _counted(rows: DataFrame, keys: list[str], conditions: dict, keep_one_sided: bool) -> DataFrame:
+    """Rows per key that meet each of two conditions, for keys with both (or any)."""
+    counts = rows.groupBy(*keys).agg(*[F.sum(F.when(c, _times(rows)).otherwise(0)).alias(name) for name, c in conditions.items()])
+    one, other = (F.col(name) > 0 for name in conditions)
+    return counts.where(one | other if keep_one_sided else one & other)
+
+
+def paper_pass_rate(detail: DataFrame, pass_mark: int = 60, keep_one_sided: bool = False) -> DataFrame:
+    """Fail is 0..pass_mark inclusive, pass above it; only papers with both.
+
+    `keep_one_sided` also keeps papers that everyone passed or everyone failed.
+    """
     s = F.col("score")
-    agg = detail.groupBy(*PAPER_KEYS, "dt").agg(
-        F.count_if((s >= 0) & (s <= pass_mark)).alias("unpasscount"),
-        F.count_if(s > pass_mark).alias("passcount"),
-    ).where((F.col("unpasscount") > 0) & (F.col("passcount") > 0))
+    sides = {"unpasscount": (s >= 0) & (s <= pass_mark), "passcount": s > pass_mark}
+    agg = _counted(detail, [*PAPER_KEYS, "dt"], sides, keep_one_sided)
     return agg.select("paperviewid", "paperviewname", "unpasscount", "passcount",
                       _rate("passcount", "unpasscount").alias("rate"), "dt", "dn")
 
 
-def question_error_rate(detail: DataFrame) -> DataFrame:
-    """Per question: answers wrong (0) and right (1); only questions with both."""
+def question_error_rate(detail: DataFrame, keep_one_sided: bool = False) -> DataFrame:
+    """Per question: answers wrong (0) and right (1); only questions with both.
+
+    `keep_one_sided` also keeps questions that everyone got right or wrong.
+    """
     q = F.col("user_question_answer")
-    agg = detail.groupBy("questionid", "dn", "dt").agg(
-        F.count_if(q == 0).alias("errcount"), F.count_if(q == 1).alias("rightcount"),
-    ).where((F.col("errcount") > 0) & (F.col("rightcount") > 0))
+    agg = _counted(detail, ["questionid", "dn", "dt"], {"errcount": q == 0, "rightcount": q == 1}, keep_one_sided)
     return agg.select("questionid", "errcount", "rightcount", _rate("errcount", "rightcount").alias("rate"),
                       "dt", "dn")
 

@@ -90,3 +90,27 @@ def sales_wide(course: DataFrame, cart: DataFrame, pay: DataFrame, day: str,
             .join(_payments(pay, day), ["orderid", "dn"], "left")
         return _finish(joined)
     return sales_detail_salted(course, cart, pay, day, salts)
+
+
+ORDER = ["orderid", "dt", "dn"]
+
+
+def courses_bought_together(cart_lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Pairs of courses in the same paid order, with their lift.
+
+    A basket holds the distinct courses of an order that has a payment of the
+    same day and site, so repeated lines and payments change nothing. `lift`
+    compares the baskets that hold both courses with what their separate numbers
+    of baskets would give by chance. Pairs are counted from each basket's own
+    list; only counts per pair and course are shuffled.
+    """
+    baskets = cart_lines.groupBy(*ORDER).agg(F.sort_array(F.collect_set("courseid")).alias("courses"))
+    baskets = baskets.join(payments.select(*ORDER).distinct(), ORDER, "left_semi").select("dn", "courses")
+    single = baskets.select("dn", F.explode("courses").alias("course")).groupBy("dn", "course").agg(F.count("*").alias("n"))
+    total = baskets.groupBy("dn").agg(F.count("*").alias("n"))
+    first = baskets.select("dn", "courses", F.posexplode("courses").alias("i", "course_a"))
+    pairs = first.select("dn", "course_a", F.explode(F.slice("courses", F.col("i") + 2, F.size("courses"))).alias("course_b"))
+    counted = pairs.groupBy("dn", "course_a", "course_b").agg(F.count("*").alias("baskets"))
+    found = counted.join(single.toDF("dn", "course_a", "baskets_a"), ["dn", "course_a"]).join(single.toDF("dn", "course_b", "baskets_b"), ["dn", "course_b"]).join(total, "dn")
+    lift = F.col("baskets") * F.col("n") / (F.col("baskets_a") * F.col("baskets_b"))
+    return found.select("course_a", "course_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"), "dn")

@@ -69,9 +69,11 @@ def _field_sql(keys: tuple[str, ...], kind: str) -> str:
     return _typed_sql(kind, raw)
 
 
-def parse_log(lines: DataFrame, spec: LogSpec, day: str | None = None) -> DataFrame:
+def parse_log(lines: DataFrame, spec: LogSpec, day: str | None = None, file_day: bool = False) -> DataFrame:
     """Typed rows of one raw log: one row per accepted line, repeats kept.
 
+    With `file_day`, `dt` is the day of the file instead of what the line says.
+
     `lines` has columns (logname, dt, line). `day` keeps only that file day; the
     filter is on plain columns, so it reaches the Parquet scan. The projection
     is built as SQL text, so a spec of any width is one call to the planner.
@@ -84,8 +86,9 @@ def parse_log(lines: DataFrame, spec: LogSpec, day: str | None = None) -> DataFr
     cols = [parsed_object(F.col("line"), keys).alias("j")]
     if multi:
         cols.append(F.json_object_keys("line").alias("present_keys"))
-    parsed = lines.where(cond).select(*cols, "line").where(is_object(F.col("j"), F.col("line")))
-    return parsed.selectExpr(*[f"{_field_sql(f.source_keys, f.kind)} AS {_q(f.name)}" for f in spec.fields])
+    parsed = lines.where(cond).select(*cols, "line", F.col("dt").alias("file_day")).where(is_object(F.col("j"), F.col("line")))
+    sql = {f.name: _field_sql(f.source_keys, f.kind) for f in spec.fields} | ({"dt": "file_day"} if file_day else {})
+    return parsed.selectExpr(*[f"{expression} AS {_q(name)}" for name, expression in sql.items()])
 
 
 def json_rejects(lines: DataFrame, day: str | None = None, lognames: list[str] | None = None) -> DataFrame:

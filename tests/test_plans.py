@@ -30,7 +30,7 @@ def test_batch_plans_stay_in_the_jvm(spark, sf001):
     frames = [
         M.member_wide(i.members, i.regtypes, i.log(specs.BASE_AD), i.log(specs.BASE_WEBSITE), i.member_payments,
                       i.log(specs.VIP_LEVEL), i.member_day),
-        Q.paper_score_segments(JQ._detail(i, day)),
+        Q.paper_score_segments(JQ._matched(i, day)),
         A.video_watch_time(A.plays(i.raw("learn_play_log"))),
         A.watched_intervals(A.plays(i.raw("learn_play_log"))),
     ]
@@ -41,7 +41,7 @@ def test_batch_plans_stay_in_the_jvm(spark, sf001):
 
 def test_reports_prune_answer_columns_and_broadcast_dimensions(spark, sf001):
     i = Inputs(spark, sf001)
-    df = Q.paper_pass_rate(JQ._detail(i, i.quiz_day))
+    df = Q.paper_pass_rate(JQ._matched(i, i.quiz_day))
     text = plan(df)
     mode = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     formatted = df._jdf.queryExecution().explainString(mode)
