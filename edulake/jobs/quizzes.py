@@ -138,6 +138,11 @@ def quiz_reports_daily(spark: SparkSession, data_dir: str, day: str | None = Non
         "paperviewid", "paperviewname", "avgscore", "avgspendtime", "dt", "dn")
 
 
+def _dimensions_of_all_days(inputs: Inputs) -> Q.Dimensions:
+    lines = inputs.catalog_lines([s.logname for s in specs.QUIZ_DIMENSIONS])
+    return Q.Dimensions.build(Q.Snapshots(lambda spec, _day: inputs.log(spec, None, lines, file_day=True), None))
+
+
 def paper_averages_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill of the daily mean report for every answer day in one job.
 
@@ -146,8 +151,7 @@ def paper_averages_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     is one plan instead of one job per day.
     """
     inputs, wh = context(spark, data_dir)
-    lines = inputs.catalog_lines([s.logname for s in specs.QUIZ_DIMENSIONS])
-    dims = Q.Dimensions.build(Q.Snapshots(lambda spec, _day: inputs.log(spec, None, lines, file_day=True), None))
+    dims = _dimensions_of_all_days(inputs)
     report = Q.paper_averages(Q.matched_answers(inputs.answers, dims, None))
     wh.replace_partitions(report, "ads_paper_avgtimeandscore")
     answer_days = inputs.raw("qz_answer_log").select("dt").distinct()
@@ -176,3 +180,22 @@ def question_difficulty_model(spark: SparkSession, data_dir: str) -> DataFrame:
     learners, questions = D.fit(pairs, wh.scratch())
     wh.replace_table(learners, ABILITIES)
     return D.question_report(pairs, questions)
+
+
+DROPPED = "dropped_answers"
+
+
+def dropped_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the answers of all days that the detail table leaves out, with
+    the parts of the catalog they do not match. A rerun replaces its partitions."""
+    inputs, wh = context(spark, data_dir)
+    dropped = Q.dropped_answers(inputs.answers, _dimensions_of_all_days(inputs))
+    wh.replace_partitions(dropped, DROPPED, compact=True, compression="zstd")
+    return wh.read(DROPPED).select(*dropped.columns)
+
+
+def knowledge_point_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers, learners and error rate per knowledge point, site and day."""
+    inputs, _ = context(spark, data_dir)
+    return Q.knowledge_point_results(
+        inputs.answers, inputs.log(specs.QZ_POINT, file_day=True), inputs.log(specs.QZ_POINT_QUESTION, file_day=True))

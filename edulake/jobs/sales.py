@@ -66,3 +66,9 @@ def courses_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of courses in the same paid order, all days, with its lift."""
     inputs, _ = context(spark, data_dir)
     return S.courses_bought_together(inputs.cart_lines, inputs.course_payments)
+
+
+def course_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily orders, share paid, value sold and rank per course, teacher and subject."""
+    inputs, _ = context(spark, data_dir)
+    return S.course_sales_report(inputs.raw("course_cart_log"), inputs.course_payments, inputs.log(specs.SALE_COURSE, file_day=True))

@@ -108,7 +108,12 @@ def _video(spark: SparkSession, data_dir: str, source: str | None = None,
 
 
 def video_learning_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch, effective and covered seconds per learner, courseware and video."""
+    """Watch, effective and covered seconds per learner, courseware and video.
+
+    One run also brings the merged ranges and the watch time per chapter,
+    courseware, education type, device and subject up to date.
+    """
+    _watch_time(spark, data_dir)
     return _video(spark, data_dir)["video_learn_detail"].select(
         *A.VIDEO_KEY, "totaltime", "effecttime", "completetime")
 

@@ -433,3 +433,46 @@ def paper_score_quantiles_approx(answers: DataFrame, accuracy: int = 10000) -> D
     )
     return agg.select("paperviewid", "dn", "n", F.col("q")[0].cast(C.SCORE_TYPE).alias("p50"),
                       F.col("q")[1].cast(C.SCORE_TYPE).alias("p90"))
+
+
+# -- answers against the catalog ------------------------------------------------------
+
+DIMENSION_KEYS = {"chapter": "chapterid", "course": "sitecourseid", "major": "majorid", "paper": "paperviewid", "question": "questionid"}
+
+
+def dropped_answers(answers: DataFrame, dims: Dimensions) -> DataFrame:
+    """Answers that the detail table leaves out, with the dimensions they do not match.
+
+    `dims` hold the dimensions of all days; an answer meets those of its own day.
+    Each is reduced to its keys, so all five are looked up in one pass over the
+    answers, which keeps repeated answers and never repeats one.
+    """
+    known = [getattr(dims, name).select(F.col(key).alias(f"of_{name}"), F.col("dt").alias("of_day"), F.col("dn").alias("of_site")).distinct()
+             for name, key in DIMENSION_KEYS.items()]
+    rows = answers
+    for (name, key), (side, _) in zip(DIMENSION_KEYS.items(), checked_broadcast_many(known), strict=True):
+        same = (F.col(key) == F.col(f"of_{name}")) & (F.col("dt") == F.col("of_day")) & (F.col("dn") == F.col("of_site"))
+        rows = rows.join(side, same, "left").drop("of_day", "of_site")
+    missing = F.array_compact(F.array(*[F.when(F.col(f"of_{name}").isNull(), name) for name in DIMENSION_KEYS]))
+    rows = rows.withColumn("missing", missing).where(F.size("missing") > 0)
+    return rows.select(*[c for c in answers.columns if c not in ("dt", "dn")], "missing", "dt", "dn")
+
+
+def knowledge_point_results(answers: DataFrame, points: DataFrame, links: DataFrame) -> DataFrame:
+    """Answers, learners and error rate per knowledge point, site and day.
+
+    An answer counts for a point of its chapter that its question belongs to, by
+    the snapshots of its day. The snapshots are first joined to distinct
+    (chapter, question, point) triples, and answers are counted per learner,
+    chapter and question before they meet them.
+    """
+    day = ["dt", "dn"]
+    triples = points.select("pointid", "chapterid", *day).distinct().join(links.select("pointid", "questionid", *day).distinct(), ["pointid", *day])
+    q = F.col("question_answer")
+    counts = answers.groupBy("userid", "chapterid", "questionid", *day).agg(
+        F.count("*").alias("answers"), F.count_if(q == 0).alias("errcount"), F.count_if(q == 1).alias("rightcount"))
+    totals = [F.sum(c).alias(c) for c in ("answers", "errcount", "rightcount")]
+    per_learner = counts.join(checked_broadcast(triples)[0], ["chapterid", "questionid", *day]).groupBy("pointid", "userid", *day).agg(*totals)
+    result = per_learner.groupBy("pointid", *day).agg(*totals, F.count("*").alias("learners"))
+    rate = F.when(F.col("errcount") + F.col("rightcount") > 0, _rate("errcount", "rightcount"))
+    return result.select("pointid", "answers", "learners", "errcount", "rightcount", rate.alias("rate"), "dt", "dn")

@@ -9,9 +9,10 @@ All strategies return the same rows; only the physical plan differs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from edulake.functions import columns as C
 from edulake.operators.joins import checked_broadcast, salted_left_join
 
 SALES_COLUMNS = [
@@ -114,3 +115,27 @@ def courses_bought_together(cart_lines: DataFrame, payments: DataFrame) -> DataF
     found = counted.join(single.toDF("dn", "course_a", "baskets_a"), ["dn", "course_a"]).join(single.toDF("dn", "course_b", "baskets_b"), ["dn", "course_b"]).join(total, "dn")
     lift = F.col("baskets") * F.col("n") / (F.col("baskets_a") * F.col("baskets_b"))
     return found.select("course_a", "course_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"), "dn")
+
+
+def course_sales_report(cart_log: DataFrame, payments: DataFrame, courses: DataFrame) -> DataFrame:
+    """Orders, share of orders paid, value sold and sales rank per course, teacher and subject.
+
+    Cart lines equal in every column count once. A line counts under every
+    teacher and subject that its course has that day, or under NULL. An order is
+    first reduced to one row per dimension value, so distinct orders are counted
+    by plain sums, and a popular course is spread over its orders.
+    """
+    lines = cart_log.dropDuplicates().select("courseid", *ORDER, F.coalesce(C.text_to_decimal("sellmoney"), F.lit(0)).alias("sold"))
+    paid = payments.select(*ORDER).distinct().withColumn("paid", F.lit(1))
+    lines = lines.join(paid, ORDER, "left").withColumn("paid", F.coalesce("paid", F.lit(0)))
+    of_course = courses.groupBy("courseid", "dt", "dn").agg(F.collect_set("teacherid").alias("teachers"), F.collect_set("edusubjectid").alias("subjects"))
+    rows = lines.join(checked_broadcast(of_course)[0], ["courseid", "dt", "dn"], "left")
+    known = lambda column: F.when(F.size(column) > 0, F.col(column)).otherwise(F.array(F.lit(None).cast("bigint")))
+    under = lambda name, values: F.transform(values, lambda x: F.struct(F.lit(name).alias("dimension"), x.alias("value")))
+    every = F.concat(under("course", F.array("courseid")), under("teacher", known("teachers")), under("subject", known("subjects")))
+    keys = ["dimension", "value", "dt", "dn"]
+    orders = rows.select(*ORDER, "paid", "sold", F.inline(every)).groupBy(*keys, "orderid").agg(F.max("paid").alias("paid"), F.sum(F.col("sold") * F.col("paid")).alias("sold"))
+    report = orders.groupBy(*keys).agg(F.count("*").alias("orders"), F.sum("paid").alias("paid_orders"), F.sum("sold").cast("decimal(28,4)").alias("sold"))
+    rank = F.row_number().over(Window.partitionBy("dimension", "dt", "dn").orderBy(F.desc("sold"), F.asc_nulls_last("value")))
+    return report.select("dimension", "value", "orders", "paid_orders", C.half_up_ratio("paid_orders", "orders", 4, "decimal(5,4)").alias("paid_rate"),
+                         "sold", rank.cast("bigint").alias("sales_rank"), "dt", "dn")

@@ -34,3 +34,20 @@ def test_one_sided_papers_and_questions_can_be_kept(spark):
     assert papers(keep_one_sided=True) == {1: (0, 3, 1.0), 2: (2, 0, 0.0), 3: (4, 1, 0.2)}
     assert questions() == {12: (4, 1, 0.8)}
     assert questions(keep_one_sided=True) == {10: (0, 3, 0.0), 11: (2, 0, 1.0), 12: (4, 1, 0.8)}
+
+
+def test_dropped_answers_lack_a_dimension_of_their_day(spark):
+    inputs = Inputs(spark, os.path.join(data_root(), "odd"))
+    catalog = {}
+    for day in [r.dt for r in inputs.answers.select("dt").distinct().collect()]:
+        dims = Q.Dimensions.build(JQ._snapshots(inputs, day))
+        for name, key in Q.DIMENSION_KEYS.items():
+            catalog[day, name] = {tuple(r) for r in getattr(dims, name).select(key, "dn").collect()}
+    want = []
+    for r in inputs.answers.collect():
+        missing = [name for name, key in Q.DIMENSION_KEYS.items() if (r[key], r.dn) not in catalog[r.dt, name]]
+        want += [(r.userid, r.questionid, r.lasttime, r.score, missing, r.dt, r.dn)] * bool(missing)
+    assert 0 < len(want) < inputs.answers.count()
+    for _ in range(2):  # a rerun doubles nothing
+        rows = JQ.dropped_answers(spark, inputs.data_dir).select("userid", "questionid", "lasttime", "score", "missing", "dt", "dn").collect()
+        assert sorted(map(str, map(tuple, rows))) == sorted(map(str, want))
