@@ -116,6 +116,12 @@ def history_date(dt: str | Column) -> Column:
     return F.date_format(F.to_date(_c(dt), "yyyyMMdd"), "yyyy-MM-dd")
 
 
+def utc_day(time: str | Column) -> Column:
+    """The UTC day of a timestamp as `yyyyMMdd`, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(_c(time)) / 86400).cast("int")
+    return F.date_format(F.date_from_unix_date(days), "yyyyMMdd")
+
+
 def half_up_ratio(num: str | Column, den: str | Column, scale: int, dtype: str) -> Column:
     """num / den rounded half-up (away from zero) to `scale` places, exactly.
 

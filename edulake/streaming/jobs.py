@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from edulake.functions import columns as C
 from edulake.plans import activity as A
 from edulake.sinks.serving import BatchSnapshots, KeyedUpserts
 from edulake.streaming import video_state
@@ -272,13 +273,13 @@ def watch_time_stream(spark: SparkSession, source: str, schema: T.StructType, ro
 
 def raw_log_archive(spark: SparkSession, source: str, schema: T.StructType, archive: str, checkpoint: str,
                     max_per_trigger: int | None = None) -> DataFrame:
-    """Append every message value as gzip text under topic= and dt= (arrival day).
+    """Append every message value as gzip text under topic= and dt= (UTC day of arrival).
 
     The file sink commits each batch's files in its metadata log, so a
     restarted job neither loses nor doubles a line and never rewrites a file.
     """
     msgs = topic_messages(spark, source, schema, max_per_trigger=max_per_trigger)
-    lines = msgs.select("topic", F.date_format("arrival_ts", "yyyyMMdd").alias("dt"), "value")
+    lines = msgs.select("topic", C.utc_day("arrival_ts").alias("dt"), "value")
     run(lines, "raw_log_archive", checkpoint, output_mode="append",
         sink=lambda w: w.format("text").option("path", archive).option("compression", "gzip")
         .partitionBy("topic", "dt"))

@@ -203,3 +203,13 @@ def test_only_strict_json_objects_are_accepted(spark):
 def test_half_up_ratio_of_large_groups(spark):
     df = spark.createDataFrame([(20_000_001, 40_000_003), (20_000_002, 40_000_003)], "a long, b long")
     assert [int(r[0]) for r in df.select(C.half_up_ratio("a", "b", 0, "decimal(20,0)")).collect()] == [0, 1]
+
+
+def test_utc_day_ignores_the_session_zone(spark):
+    times = spark.sql("SELECT timestamp'2024-03-01 23:30:00 UTC' AS t UNION ALL SELECT timestamp'1969-12-31 23:59:59 UTC'")
+    for zone in ("UTC", "Asia/Shanghai", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            assert sorted(r[0] for r in times.select(C.utc_day("t")).collect()) == ["19691231", "20240301"]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")

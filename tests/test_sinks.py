@@ -7,6 +7,7 @@ from collections import defaultdict
 
 from edulake.jobs import activity, members
 from edulake.jobs.common import Inputs
+from edulake.sinks import serving
 from edulake.sinks.serving import BatchSnapshots, KeyedUpserts
 from edulake.sinks.warehouse import Warehouse
 from edulake.sources.tables import days as list_days
@@ -26,6 +27,20 @@ def test_keyed_upserts_replay_and_latest_wins(spark, scratch):
     assert before == sorted([(1, 10), (2, 25), (None, 5)], key=str)
 
 
+def test_merged_upserts_equal_all_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(serving, "MERGE_AFTER", 3)
+    log, want = KeyedUpserts(spark, f"{scratch}/merged", ["k"]), {}
+    for batch in range(9):
+        changed = {None if batch == 4 else batch % 4: batch, 10 + batch: batch}
+        want |= changed
+        for _ in range(1 + batch % 2):  # every other batch is replayed
+            log.write(spark.createDataFrame(list(changed.items()), "k long, v long"), batch)
+        assert rows(log.read()) == sorted(want.items(), key=str)
+        merged, batches = log._parts()
+        assert len(batches) <= 4
+    assert merged == 5
+
+
 def test_batch_snapshots_take_the_newest(spark, scratch):
     snap = BatchSnapshots(spark, f"{scratch}/snaps")
     assert snap.read() is None
