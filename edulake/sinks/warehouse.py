@@ -244,3 +244,7 @@ class Warehouse:
                 return None
             version = existing[-1]
         return self.spark.read.parquet(f"{self.path(table)}/v{version:08d}")
+
+    def read_snapshots(self, tables: list[str]) -> DataFrame:
+        """The newest complete versions of several tables of one schema, as one."""
+        return self.spark.read.parquet(*[f"{self.path(t)}/v{self.versions(t)[-1]:08d}" for t in tables])

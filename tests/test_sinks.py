@@ -82,3 +82,23 @@ def test_history_has_one_open_version_and_no_overlap(spark, sf001):
         assert sum(1 for _, end in versions if end == "9999-12-31") == 1
         for (s1, e1), (s2, _) in zip(versions, versions[1:]):
             assert s1 < e1 == s2
+
+
+def test_applying_a_day_writes_only_that_day(spark, scratch):
+    def inputs(rows):
+        made = Inputs(spark, "made-up")
+        made._raw["member_pay_log"] = spark.createDataFrame(rows, "uid long, paymoney string, siteid long, vip_id long, dt string, dn string")
+        made._raw["log_lines"] = spark.createDataFrame([("vip_level.log", "20240303", '{"vip_id": "1", "vip_level": "gold", "dn": "a"}')], "logname string, dt string, line string")
+        return made
+
+    wh = Warehouse(spark, f"{scratch}/wh_days")
+    days = ["20240301", "20240302", "20240303"]
+    every = [(1, "10", 0, 1, days[0], "a"), (1, "5", 0, 1, days[1], "a"), (2, "7", 0, 1, days[1], "a"), (1, "1", 0, 1, days[2], "a")]
+    history = lambda df: [(r.uid, float(r.paymoney), r.start_time, r.end_time) for r in df.orderBy("uid", "start_time").collect()]
+    members.apply_history_days(spark, inputs(every), wh, days[1:])
+    versions = lambda: {day: wh.versions(f"dws_member_zipper_days/all/{day}") for day in ["earlier", *days[1:]]}
+    assert versions() == {"earlier": [1], days[1]: [1], days[2]: [1]}
+    # the second day's payments turn out to be wrong and are withdrawn
+    got = history(members.apply_history_days(spark, inputs([every[0], every[3]]), wh, [days[1]]))
+    assert got == [(1, 10.0, "2024-03-01", "2024-03-03"), (1, 11.0, "2024-03-03", "9999-12-31")]
+    assert versions() == {"earlier": [1], days[1]: [1, 2], days[2]: [1]}
