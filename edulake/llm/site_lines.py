@@ -15,7 +15,6 @@ LEAST_PAGES = 5
 #: Pages with a smaller share of text of their own are copies.
 OWN = 0.1
 LONG_LINE = 10
-STRAYS = 0.2
 
 
 def _key(line: Column) -> Column:
@@ -27,20 +26,24 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _alike(line: Column) -> Column:
-    """A hash that a line of ten words and more mostly keeps if one of them changes."""
+def _sketch(line: Column) -> Column:
+    """Hashes of which a line of ten words and more keeps at least one if one of its words changes.
+
+    A changed word replaces two pairs of neighbouring words, so of the three
+    pairs with the least hashes one stays among them.
+    """
     pairs = lambda words: F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
-    least = lambda words: F.when(F.size(words) >= LONG_LINE, F.array_min(pairs(words)))
-    return F.coalesce(_once(split_words(line), least), F.xxhash64(F.trim(line, F.lit(WHITE))))
+    least = lambda words: F.when(F.size(words) >= LONG_LINE, F.slice(F.array_sort(F.filter(pairs(words), lambda h: h.isNotNull())), 1, 3))
+    return F.coalesce(_once(split_words(line), least), F.array(F.xxhash64(F.trim(line, F.lit(WHITE)))))
 
 
-def _body(lines: Column, versions: Column) -> Column:
-    """Stands for the longest line that other pages lack, or of all lines if those are hardly any text."""
-    hashed = F.transform(lines, lambda x: F.struct(F.length(x).alias("n"), _alike(x).alias("hash")))
+def _body(lines: Column, versions: Column, shared: Column) -> Column:
+    """Stands for a page's longest line of its own, or for its longest shared one if its own are hardly any text."""
+    hashed = F.transform(lines, lambda x: F.struct(F.length(x).alias("n"), _sketch(x).alias("sketch"), F.array_contains(shared, _key(x)).alias("shared")))
     letters = lambda side: F.aggregate(side, F.lit(0), lambda n, x: n + x["n"])
     longest = lambda every: _once(
-        F.filter(every, lambda x: ~F.array_contains(versions, x["hash"])),
-        lambda own: F.array_max(F.when(letters(own) >= OWN * letters(every), own).otherwise(every))["hash"])
+        F.filter(every, lambda x: ~F.arrays_overlap(versions, x["sketch"])),
+        lambda own: F.array_max(F.when(letters(own) >= OWN * letters(every), own).otherwise(F.filter(every, lambda x: x["shared"])))["sketch"][0])
     return _once(hashed, longest)
 
 
@@ -67,28 +70,28 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
 
     Copies count as one page, or an article published many times would pass for
     boilerplate. Equal texts are counted once. Lines that are still frequent are
-    counted again, with pages as one whose longest line of their own is alike; a
-    shared line with a changed word is not a line of their own.
-    A changed word can make a copy look like a page of its own, so a group of
-    copies is granted a fifth of its size in such strays.
+    counted again, with pages as one whose longest line of their own is the same;
+    a shared line with a changed word is not a line of their own. Pages without
+    text of their own are one if they have their longest shared line in common,
+    so near copies of an article count as a few pages, however many there are.
     """
     pages = docs.where(F.col(site).isNotNull()).select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), split_lines(F.col(text)).alias("lines"))
     counts = _keyed(pages, F.array_distinct(F.transform("lines", _key))).groupBy("site", "key").agg(F.count("*").alias("n"))
     shared = written(_frequent(counts, most, least_pages, "line-counts"), "shared-lines")
     suspects = pages.join(shared, "site")
     common = F.filter("lines", lambda x: F.array_contains("shared", _key(x)))
-    versions = suspects.select("site", F.explode(F.array_distinct(F.transform(common, _alike))).alias("hash")).groupBy("site").agg(F.collect_set("hash").alias("versions"))
-    bodies = suspects.join(written(versions, "line-versions"), "site").select("site", "page", "lines", "shared", _body(F.col("lines"), F.col("versions")).alias("body"))
-    groups = _keyed(bodies, F.array_intersect(F.transform("lines", _key), "shared")).groupBy("site", "key", "body").agg(F.count("*").alias("copies"))
-    n = F.when(F.col("copies") == 1, 1.0).otherwise(1 - STRAYS * F.col("copies"))
-    return _frequent(groups.groupBy("site", "key").agg(F.sum(n).alias("n")), most, least_pages, "page-counts").withColumnRenamed("shared", "boilerplate")
+    versions = suspects.select("site", F.explode(F.array_distinct(F.flatten(F.transform(common, _sketch)))).alias("hash")).groupBy("site").agg(F.collect_set("hash").alias("versions"))
+    bodies = suspects.join(written(versions, "line-versions"), "site").select("site", "page", "lines", "shared", _body(F.col("lines"), F.col("versions"), F.col("shared")).alias("body"))
+    groups = _keyed(bodies.drop("page"), F.array_intersect(F.transform("lines", _key), "shared"))
+    return _frequent(groups.groupBy("site", "key").agg(F.count("*").alias("n")), most, least_pages, "page-counts").withColumnRenamed("shared", "boilerplate")
 
 
 def without_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", most: float = MOST, least_pages: int = LEAST_PAGES) -> DataFrame:
     """The rows as they came, their texts without boilerplate lines, plus `n_dropped_lines`.
 
     The other lines stay byte for byte and in order. A text of boilerplate
-    alone becomes empty; null texts and rows without a site stay as they are.
+    alone becomes empty; null texts and rows without a site stay as they are. A
+    column `n_dropped_lines` of the rows is replaced.
     """
     lines = written(boilerplate_lines(docs, site, text, most, least_pages), "boilerplate")
     joined = docs.join(lines.withColumnsRenamed({"site": "__site", "boilerplate": "__drop"}), F.col(site) == F.col("__site"), "left")
@@ -96,7 +99,7 @@ def without_boilerplate(docs: DataFrame, site: str = "source", text: str = "text
     joined = joined.withColumn("__kept", kept)
     dropped = F.coalesce(F.size(F.split(text, "\n")) - F.size("__kept"), F.lit(0))
     return joined.select(
-        *[F.when(F.col("__kept").isNull(), F.col(text)).otherwise(F.array_join("__kept", "\n")).alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns],
+        *[F.when(F.col("__kept").isNull(), F.col(text)).otherwise(F.array_join("__kept", "\n")).alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns if c != "n_dropped_lines"],
         dropped.alias("n_dropped_lines"),
     )
 

@@ -112,6 +112,20 @@ def test_frequent_lines_of_a_site_are_dropped(spark):
     assert sorted(got, key=str) == sorted([*expected, ("small", "Menu\nkept", 0), ("small", None, 0), ("small", "", 0), (None, "Menu", 0)], key=str)
 
 
+@pytest.mark.parametrize("copies", [1, 6])
+def test_a_menu_goes_however_often_articles_are_published(spark, copies):
+    # made-up site: 40 articles of two lines under one menu, some published again with a changed word
+    pages = []
+    for i in range(40):
+        for k in range(copies):
+            first, second = prose(300 + i, 30).split(), prose(400 + i, 14)
+            first[k] = f"changed{k}" if k else first[k]
+            pages.append([" ".join(first), second])
+    docs = documents(spark, ["\n".join(["Home About Contact", *lines]) for lines in pages])
+    got = {r.doc_id: r.text for r in site_lines.without_boilerplate(docs).collect()}
+    assert got == {i: "\n".join(lines) for i, lines in enumerate(pages)}
+
+
 def test_copies_of_an_article_are_not_boilerplate(spark):
     article = [prose(100 + k, 30) for k in range(6)]
     near = [[*article[: i % 6], " ".join([*article[i % 6].split()[:-1], f"changed{i}"]), *article[i % 6 + 1 :]] for i in range(60)]
