@@ -13,6 +13,9 @@ Each module holds one operation as plain functions on DataFrames, and a job
 - `token_files`: document lengths of flat token files
 - `main_text`: the main text of web pages
 - `archives`: legacy web archives to WARC
+- `collocations`: phrases whose words occur together more often than by chance
+- `simhash`: groups of documents with nearly equal SimHash fingerprints
+- `periodic_runs`: stretches that repeat themselves, and texts without the repeats
 
 No other package of the library imports this one.
 """
