@@ -112,3 +112,22 @@ def test_short_blocks_that_a_host_repeats_are_removed(spark):
     texts = [" ".join(f"word{i}x{k}" for k in range(20)) for i in range(3)]
     pages = spark.createDataFrame([(i, f"http://h/{i}", f"<p>{x}</p><div>All rights reserved</div>") for i, x in enumerate(texts)], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in main_text.main_text(pages).collect()} == dict(enumerate(texts))
+
+
+def test_headlines_and_prices_of_an_article_stay():
+    page = """<article><header class="entry-header"><h1>Head</h1></header><h1 class="page-header">Line</h1><p class="share-price">12</p><section id="related-work">Work</section>
+    <div class="share-buttons">a</div><div class="siteFooter">b</div><div class="ad-slot-3">c</div><header class="entry-header"><nav>d</nav></header><p>Text</p></article>"""
+    assert main_text.blocks(page) == (["Head", "Line", "12", "Work", "Text"], True)
+
+
+def test_empty_main_elements_and_teasers_do_not_replace_the_text():
+    assert main_text.blocks("<main></main><div>The text</div>") == (["The text"], False)
+    assert main_text.blocks("<p>The text is here, and it is long.</p><article><a href=x>Read on</a></article><p>More</p>") == (["The text is here, and it is long.", "More"], False)
+    assert main_text.blocks("<p>An introduction of many words</p><main>Short</main>") == (["Short"], True)
+
+
+def test_boilerplate_without_an_end_stops_before_the_text():
+    for start in ("<nav><ul><li>Menu</ul>", "<div class=ad>Buy", "<header><nav>Menu</nav>", "<div><div class=menu>Menu</div><div class=ad>Buy"):
+        assert main_text.blocks(f"<body>{start}<article><p>Text</p></article><nav>More</nav></body>") == (["Text"], True)
+        assert main_text.blocks(f"<body>{start}<h1>Head</h1><p>Text</p></body>") == (["Head", "Text"], False)
+    assert main_text.blocks("<p>Text</p><aside><article>A long teaser of another article</article></aside>") == (["Text"], False)
