@@ -24,7 +24,7 @@ QUARANTINE = "quarantine_json_lines"
 
 def _write_dimension(wh: Warehouse, df: DataFrame, spec: specs.LogSpec) -> DataFrame:
     if spec.dated:
-        wh.replace_partitions(df, spec.table, compact=True)
+        wh.replace_partitions(df, spec.table, compact=True, covers={})
     else:
         wh.replace_table(df, spec.table, ("dn",))
     return wh.read(spec.table).select(*spec.columns)
@@ -58,7 +58,7 @@ def load_sale_course(spark: SparkSession, data_dir: str) -> DataFrame:
 def _typed_load(spark: SparkSession, data_dir: str, table: str, build) -> DataFrame:
     inputs, wh = context(spark, data_dir)
     df = build(inputs)
-    wh.replace_partitions(df, table)
+    wh.replace_partitions(df, table, covers={})
     return wh.read(table).select(*df.columns)
 
 
@@ -86,7 +86,7 @@ def load_course_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order payments, also kept as a copy bucketed on orderid."""
     inputs, wh = context(spark, data_dir)
     df = inputs.course_payments
-    wh.replace_partitions(df, "dwd_course_pay")
+    wh.replace_partitions(df, "dwd_course_pay", covers={})
     wh.write_bucketed(df, "dwd_course_pay_bucketed", "orderid", 10)
     return wh.read("dwd_course_pay").select(*df.columns)
 
@@ -95,7 +95,7 @@ def load_course_shopping_cart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart lines, also kept as a copy bucketed on orderid."""
     inputs, wh = context(spark, data_dir)
     df = inputs.cart_lines
-    wh.replace_partitions(df, "dwd_course_shopping_cart")
+    wh.replace_partitions(df, "dwd_course_shopping_cart", covers={})
     wh.write_bucketed(df, "dwd_course_shopping_cart_bucketed", "orderid", 10)
     return wh.read("dwd_course_shopping_cart").select(*df.columns)
 
@@ -130,7 +130,7 @@ def json_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every raw line that is not a JSON object, all logs and days."""
     inputs, wh = context(spark, data_dir)
     rejects = json_rejects(inputs.log_lines)
-    wh.replace_partitions(rejects, QUARANTINE, ("logname", "dt"), compact=True)
+    wh.replace_partitions(rejects, QUARANTINE, ("logname", "dt"), compact=True, covers={})
     return wh.read(QUARANTINE).select("logname", "dt", "line")
 
 
@@ -164,13 +164,13 @@ def member_detail_load(spark: SparkSession, data_dir: str, day: str | None = Non
         "dwd_pcentermempaymoney": detail.load_member_payment(inputs.raw("member_pay_log").where(F.col("dt") == day)),
     }
     for table, df in typed.items():
-        wh.replace_partitions(df, table)
+        wh.replace_partitions(df, table, covers={"dt": [day]})
     dims = specs.MEMBER_DIMENSIONS
     for spec in dims:
         wh.replace_table(inputs.log(spec), spec.table, ("dn",))
     lognames = [s.logname for s in dims]
     rejects = json_rejects(inputs.log_lines, lognames=lognames)
-    wh.replace_partitions(rejects, QUARANTINE, ("logname", "dt"), compact=True)
+    wh.replace_partitions(rejects, QUARANTINE, ("logname", "dt"), compact=True, covers={"logname": lognames})
     counts = line_counts(inputs.log_lines, lognames=lognames).cache()
     rows = [(t, df, None) for t, df in typed.items()] + [(s.table, None, s.logname) for s in dims]
     manifest = _manifest(spark, rows, counts, "target").collect()
@@ -183,11 +183,12 @@ def quiz_detail_load(spark: SparkSession, data_dir: str, day: str | None = None)
     inputs, wh = context(spark, data_dir)
     day = day or inputs.quiz_day
     for spec in specs.QUIZ_DIMENSIONS:
-        wh.replace_partitions(inputs.log(spec, day), spec.table, compact=True)
+        wh.replace_partitions(inputs.log(spec, day, file_day=True), spec.table, compact=True, covers={"dt": [day]})
     answers = detail.load_qz_answer(inputs.raw("qz_answer_log").where(F.col("dt") == day))
-    wh.replace_partitions(answers, "dwd_qz_member_paper_question")
+    wh.replace_partitions(answers, "dwd_qz_member_paper_question", covers={"dt": [day]})
     lognames = [s.logname for s in specs.QUIZ_DIMENSIONS]
-    wh.replace_partitions(json_rejects(inputs.log_lines, day, lognames), QUARANTINE, ("logname", "dt"), compact=True)
+    wh.replace_partitions(json_rejects(inputs.log_lines, day, lognames), QUARANTINE, ("logname", "dt"), compact=True,
+                          covers={"logname": lognames, "dt": [day]})
     counts = line_counts(inputs.log_lines, day, lognames).cache()
     rows = [(s.logname, None, s.logname) for s in specs.QUIZ_DIMENSIONS] + [("qz_answer_log", answers, None)]
     manifest = _manifest(spark, rows, counts, "logname").collect()
@@ -202,13 +203,14 @@ def sales_detail_load(spark: SparkSession, data_dir: str, day: str | None = None
     sale = inputs.log(specs.SALE_COURSE, day)
     pay = detail.load_course_pay(inputs.raw("course_pay_log").where(F.col("dt") == day))
     cart = detail.load_course_shopping_cart(inputs.raw("course_cart_log").where(F.col("dt") == day))
-    wh.replace_partitions(sale, "dwd_sale_course", compact=True)
-    wh.replace_partitions(pay, "dwd_course_pay")
-    wh.replace_partitions(cart, "dwd_course_shopping_cart")
+    wh.replace_partitions(sale, "dwd_sale_course", compact=True, covers={"dt": [day]})
+    wh.replace_partitions(pay, "dwd_course_pay", covers={"dt": [day]})
+    wh.replace_partitions(cart, "dwd_course_shopping_cart", covers={"dt": [day]})
     wh.write_bucketed(pay, "dwd_course_pay_bucketed", "orderid", 10)
     wh.write_bucketed(cart, "dwd_course_shopping_cart_bucketed", "orderid", 10)
     lognames = [specs.SALE_COURSE.logname]
-    wh.replace_partitions(json_rejects(inputs.log_lines, day, lognames), QUARANTINE, ("logname", "dt"), compact=True)
+    wh.replace_partitions(json_rejects(inputs.log_lines, day, lognames), QUARANTINE, ("logname", "dt"), compact=True,
+                          covers={"logname": lognames, "dt": [day]})
     counts = line_counts(inputs.log_lines, day, lognames).cache()
     rows = [("dwd_sale_course", None, specs.SALE_COURSE.logname), ("dwd_course_pay", pay, None),
             ("dwd_course_shopping_cart", cart, None)]

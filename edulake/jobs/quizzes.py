@@ -190,7 +190,7 @@ def dropped_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     the parts of the catalog they do not match. A rerun replaces its partitions."""
     inputs, wh = context(spark, data_dir)
     dropped = Q.dropped_answers(inputs.answers, _dimensions_of_all_days(inputs))
-    wh.replace_partitions(dropped, DROPPED, compact=True, compression="zstd")
+    wh.replace_partitions(dropped, DROPPED, compact=True, compression="zstd", covers={})
     return wh.read(DROPPED).select(*dropped.columns)
 
 

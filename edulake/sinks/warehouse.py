@@ -1,7 +1,9 @@
 """Table sinks: partitioned Parquet tables under one warehouse root.
 
 - `replace_partitions` rewrites only the (dt, dn) partitions present in the
-  data (dynamic partition overwrite), so rerunning a day changes nothing.
+  data (dynamic partition overwrite), so rerunning a day changes nothing. Told
+  what the data cover, it also records which partitions of that have no rows
+  any more, and `read` leaves those out.
 - `replace_table` rewrites an undated table as a whole.
 - `write_bucketed` keeps a catalog table bucketed and sorted on a key, so a
   join of two such tables on that key needs no shuffle.
@@ -22,10 +24,29 @@ import hashlib
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{8})$")
+#: Stands for empty text in the name of a partition folder, which would turn it into NULL.
+EMPTY_TEXT = "__empty__"
+
+
+def _named(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Partition columns as their folders are named."""
+    texts = [c for c in cols if dict(df.dtypes)[c] == "string"]
+    return df.withColumns({c: F.when(F.col(c) == "", EMPTY_TEXT).otherwise(F.col(c)) for c in texts}) if texts else df
+
+
+def _in_partitions(partitions: set[tuple], cols: list[str]) -> Column:
+    """Whether a row lies in one of some partitions, given by their folders' names."""
+    found = F.lit(False)
+    for values in partitions:
+        same = F.lit(True)
+        for c, value in zip(cols, values, strict=True):
+            same = same & F.col(c).eqNullSafe(F.lit(value))
+        found = found | same
+    return found
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -133,9 +154,14 @@ class Warehouse:
     # -- plain partitioned tables -------------------------------------------------
 
     def replace_partitions(self, df: DataFrame, table: str, partition_cols=("dt", "dn"), compact: bool = False,
-                           compression: str | None = None, max_records_per_file: int | None = None) -> None:
+                           compression: str | None = None, max_records_per_file: int | None = None,
+                           covers: dict[str, list[str]] | None = None) -> None:
         """Overwrite only the partitions present in `df`; keep all others.
 
+        `covers` names the values of some partition columns for which `df` holds
+        every row there is, such as one day, or `{}` for the whole table. Other
+        partitions with these values have become empty.
+
         `compact` first rebalances rows on the partition columns so each
         partition gets a few files of AQE's advisory size: right for small
         tables written from many tasks, wrong for large ones, where the
@@ -144,6 +170,7 @@ class Warehouse:
         control the file format and size of the written partitions.
         """
         cols = list(partition_cols)
+        rows = df = _named(df, cols)
         if compact:
             df = df.hint("rebalance", *cols)
         writer = (
@@ -156,15 +183,46 @@ class Warehouse:
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.parquet(self.path(table))
+        self._record_emptied(rows, table, cols, covers)
+
+    def _emptied(self, table: str) -> set[tuple]:
+        """Partitions without rows whose old files are still there; as many as partitions at most."""
+        recorded = self.read_snapshot(f"{table}_emptied")
+        return set() if recorded is None else {tuple(r) for r in recorded.collect()}
+
+    def _record_emptied(self, rows: DataFrame, table: str, cols: list[str], covers: dict[str, list[str]] | None) -> None:
+        before = self._emptied(table)
+        if covers is None and not before:
+            return
+
+        def partitions(df: DataFrame) -> set[tuple]:
+            return {tuple(r) for r in df.select(*[F.col(c).cast("string") for c in cols]).distinct().collect()}
+
+        emptied = set(before)
+        if covers is not None and any("=" in name for name in list_children(self.spark, self.path(table))):
+            stored = self._files(table)
+            for c, values in covers.items():
+                stored = stored.where(F.col(c).isin(values))
+            emptied |= partitions(stored)
+        emptied -= partitions(rows)
+        if emptied != before:
+            schema = ", ".join(f"`{c}` string" for c in cols)
+            self.write_snapshot(self.spark.createDataFrame(list(emptied), schema), f"{table}_emptied")
 
     def append(self, df: DataFrame, table: str, partition_cols=("dt", "dn")) -> None:
         """Append into dynamic partitions (a rerun duplicates: prefer replace)."""
         cols = list(partition_cols)
+        df, emptied = _named(df, cols), self._emptied(table)
+        if emptied:
+            again = _in_partitions(emptied, cols)
+            self.replace_partitions(df.where(again), table, cols)
+            df = df.where(~again)
         df.write.mode("append").partitionBy(*cols).parquet(self.path(table))
 
     def replace_table(self, df: DataFrame, table: str, partition_cols=("dn",)) -> None:
         """Overwrite a whole table (undated dimensions)."""
         cols = list(partition_cols)
+        df = _named(df, cols)
         writer = df.hint("rebalance", *cols).write.mode("overwrite") if cols else df.write.mode("overwrite")
         if cols:
             writer = writer.partitionBy(*cols)
@@ -172,6 +230,12 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """Read a table back; partition values stay text (`dt` is never an int)."""
+        df, emptied = self._files(table), self._emptied(table)
+        if emptied:
+            df = df.where(~_in_partitions(emptied, self.read_snapshot(f"{table}_emptied").columns))
+        return df.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in ("dt", "dn") if c in df.columns})
+
+    def _files(self, table: str) -> DataFrame:
         key = "spark.sql.sources.partitionColumnTypeInference.enabled"
         prev = self.spark.conf.get(key)
         self.spark.conf.set(key, "false")

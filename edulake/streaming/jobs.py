@@ -1,8 +1,8 @@
 """Structured Streaming jobs: registrations, quiz mastery, page funnel, video
 watch time and the raw-message archive.
 
-Every job reads a file-based topic (a folder or glob of Parquet files, as the
-topic tables or `publish_lines` leave them) from the earliest file, keeps its
+Every job reads a file-based topic (a folder or glob of the topic tables' Parquet
+files, or of the text files that `publish_lines` leaves) from the earliest file, keeps its
 state in the checkpoint, and writes serving tables through replay-safe sinks
 in `foreachBatch`. A restarted job resumes from its checkpoint; a replayed
 batch rewrites its own batch folder and so changes nothing.
@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from edulake.functions import columns as C
 from edulake.plans import activity as A
 from edulake.sinks.serving import BatchSnapshots, KeyedUpserts
+from edulake.sinks.topics import PUBLISHED
 from edulake.streaming import video_state
 
 # The state function ships with its tasks, so executors need not have this
@@ -41,7 +42,8 @@ def read_topic(spark: SparkSession, path: str, schema: T.StructType, max_files_p
     """A stream of topic messages (topic, kafka_partition, kafka_offset, value,
     arrival_ts), oldest first.
 
-    `path` is a folder or glob of Parquet files with those columns, or
+    `path` is a folder or glob of Parquet files with those columns, a folder of
+    published lines if `schema` is `PUBLISHED`, or
     `kafka://host:port/topic1,topic2` to subscribe from the earliest offsets
     (the Kafka connector must be on the classpath); `max_files_per_trigger`
     then caps the records per micro-batch instead.
@@ -58,6 +60,10 @@ def read_topic(spark: SparkSession, path: str, schema: T.StructType, max_files_p
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if schema == PUBLISHED:
+        lines = reader.option("lineSep", "\n").text(path)
+        return lines.select("topic", F.lit(None).cast("int").alias("kafka_partition"), F.lit(None).cast("bigint").alias("kafka_offset"),
+                            "value", F.col("_metadata.file_modification_time").alias("arrival_ts"))
     return reader.parquet(path)
 
 
@@ -67,12 +73,12 @@ def topic_messages(spark: SparkSession, source: str, schema: T.StructType, topic
 
     Messages count however late they arrive, so there is no watermark: the ids
     seen in files stay in the state store. A Kafka source reads every offset
-    once and needs no such state.
+    once, and published text files every line, so they need no such state.
     """
     stream = read_topic(spark, source, schema, max_per_trigger)
     if topic is not None:
         stream = stream.where(F.col("topic") == topic)
-    return stream if source.startswith("kafka://") else stream.dropDuplicates(A.MESSAGE_ID)
+    return stream if source.startswith("kafka://") or schema == PUBLISHED else stream.dropDuplicates(A.MESSAGE_ID)
 
 
 def run(df: DataFrame, name: str, checkpoint: str, on_batch: Callable[[DataFrame, int], None] | None = None,

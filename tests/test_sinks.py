@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from edulake.jobs import activity, members
+from edulake.jobs import activity, loads, members
 from edulake.jobs.common import Inputs
 from edulake.sinks import serving
 from edulake.sinks.serving import BatchSnapshots, KeyedUpserts
@@ -58,6 +58,37 @@ def test_partition_replace_is_idempotent(spark, scratch):
     assert rows(wh.read("t").select("x", "dt", "dn")) == [(1, "20190722", "a"), (2, "20190723", "a")]
 
 
+def test_partitions_that_lose_all_rows_are_left_out(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh_emptied")
+    frame = lambda *rows: spark.createDataFrame(rows, "x long, dt string, dn string")
+    table = lambda: rows(wh.read("t").select("x", "dt", "dn"))
+    wh.replace_partitions(frame((1, "d1", "a"), (2, "d1", ""), (3, "d1", None), (4, "d2", "a"), (5, "d2", "b")), "t", covers={})
+    assert table() == rows(frame((1, "d1", "a"), (2, "d1", ""), (3, "d1", None), (4, "d2", "a"), (5, "d2", "b")))
+    wh.replace_partitions(frame((6, "d1", "b")), "t", covers={"dt": ["d1"]})
+    assert table() == [(4, "d2", "a"), (5, "d2", "b"), (6, "d1", "b")]
+    wh.append(frame((7, "d1", ""), (8, "d2", "a")), "t")
+    assert table() == [(4, "d2", "a"), (5, "d2", "b"), (6, "d1", "b"), (7, "d1", ""), (8, "d2", "a")]
+    wh.replace_partitions(frame((9, "d1", None)), "t")
+    wh.replace_partitions(frame(), "t", covers={"dt": ["d2"]})
+    assert table() == [(6, "d1", "b"), (7, "d1", ""), (9, "d1", None)]
+
+
+def test_a_repaired_line_leaves_the_quarantine(spark, scratch, sf0001, monkeypatch):
+    # Made-up log lines; the first is cut off, and its repaired form names no day.
+    monkeypatch.setattr(loads, "context", lambda *_: (made, wh))
+    wh, made = Warehouse(spark, f"{scratch}/wh_repaired"), None
+    answers = Inputs(spark, sf0001).raw("qz_answer_log").limit(0)
+    for line, rejected, points in (('{"pointid": 1, "dn": "a"', 1, []), ('{"pointid": 1, "dn": "a"}', 0, [(1, "20240301", "a"), (2, "20240301", "a")])):
+        made = Inputs(spark, "made-up")
+        every = [("qz_point.log", "20240301", line), ("qz_major.log", "20240302", "[]")] + [("qz_point.log", "20240301", '{"pointid": 2, "dn": "a"}')] * (not rejected)
+        made._raw |= {"qz_answer_log": answers, "log_lines": spark.createDataFrame(every, "logname string, dt string, line string")}
+        for day in ("20240301", "20240302"):
+            loads.quiz_detail_load(spark, "made-up", day)
+        assert wh.read(loads.QUARANTINE).count() == 1 + rejected
+        if points:
+            assert rows(wh.read("dwd_qz_point").select("pointid", "dt", "dn")) == points
+
+
 def test_upsert_jobs_ignore_a_replayed_batch(spark, sf001):
     first = rows(activity.mastery_upsert_replace(spark, sf001))
     assert rows(activity.mastery_upsert_replace(spark, sf001)) == first

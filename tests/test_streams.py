@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from edulake.jobs.common import Inputs
 from edulake.plans import activity as A
-from edulake.sinks.topics import publish_lines
+from edulake.sinks.topics import PUBLISHED, publish_lines
 from edulake.streaming import jobs as S
 
 
@@ -81,6 +81,6 @@ def test_published_lines_can_be_streamed(spark, scratch):
     folder = f"{scratch}/published"
     publish_lines(lines, "register_topic", folder)
     publish_lines(lines, "register_topic", folder)
-    schema = spark.read.parquet(f"{folder}/publish=000000").schema
-    got = S.registration_stream(spark, folder, schema, f"{scratch}/published-out", f"{scratch}/published-ckpt").collect()
+    publish_lines(lines.limit(1), "other_topic", folder)
+    got = S.registration_stream(spark, folder, PUBLISHED, f"{scratch}/published-out", f"{scratch}/published-ckpt").collect()
     assert [r.num for r in got] == [4]
