@@ -10,6 +10,7 @@ from edulake.plans import difficulty as D
 from edulake.plans import quizzes as Q
 from edulake.sinks.warehouse import Warehouse
 from edulake.sources import specs
+from edulake.sources.tables import latest_day
 
 
 def _snapshots(inputs: Inputs, day: str) -> Q.Snapshots:
@@ -199,3 +200,15 @@ def knowledge_point_results(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, _ = context(spark, data_dir)
     return Q.knowledge_point_results(
         inputs.answers, inputs.log(specs.QZ_POINT, file_day=True), inputs.log(specs.QZ_POINT_QUESTION, file_day=True))
+
+
+def learner_report_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every learner's result and place per paper view and site, over all days."""
+    return Q.learner_report_cards(Inputs(spark, data_dir).answers)
+
+
+def wrong_question_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every learner's open mistakes, with the knowledge points of the newest snapshot."""
+    inputs = Inputs(spark, data_dir)
+    lines = inputs.log_lines.where(F.col("logname") == specs.QZ_POINT_QUESTION.logname)
+    return Q.wrong_question_book(inputs.answers, inputs.log(specs.QZ_POINT_QUESTION, latest_day(lines)))

@@ -336,3 +336,29 @@ def audience_curve(log: DataFrame) -> DataFrame:
         *VIDEO, F.col("at").alias("from_second"), F.lead("at").over(order).alias("to_second"),
         F.sum("learners").over(order).alias("learners"), F.sum("plays").over(order).alias("plays"))
     return curve.where("plays > 0")
+
+
+SESSION_GAP_MS = 30 * 60 * 1000
+
+
+def study_sessions(plays: DataFrame, answers: DataFrame) -> DataFrame:
+    """A learner's plays and answers, cut where nothing runs for more than 30 minutes.
+
+    Rows equal in every column count once. A play runs from ts to te, or only at
+    ts if te is missing or earlier. Answers without a readable time are left
+    out. Activities that begin in one half hour always share a session, so each
+    half hour of a learner is one row before anything is ordered.
+    """
+    answered = F.unix_millis(F.try_to_timestamp(F.concat("lasttime", F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX")))
+    every = plays.dropDuplicates().select("uid", F.col("ts").alias("start"), F.greatest("ts", "te").alias("end"), F.struct("cwareid", "videoid").alias("video"))
+    every = every.unionByName(answers.dropDuplicates().select(F.col("userid").alias("uid"), answered.alias("start"), answered.alias("end")), allowMissingColumns=True)
+    halves = every.where("start IS NOT NULL").groupBy("uid", F.floor(F.col("start") / SESSION_GAP_MS).alias("half")).agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.count("video").alias("plays"),
+        F.count_if(F.col("video").isNull()).alias("answers"), F.collect_set("video").alias("videos"))
+    order = Window.partitionBy("uid").orderBy("half")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = halves.withColumn("fresh", (F.col("start") - reached > SESSION_GAP_MS).cast("int")).withColumn("session", F.sum("fresh").over(order))
+    return numbered.groupBy("uid", F.coalesce("session", F.lit(0)).alias("session")).agg(
+        F.timestamp_millis(F.min("start")).alias("session_start"), F.timestamp_millis(F.max("end")).alias("session_end"),
+        F.sum("plays").alias("plays"), F.sum("answers").alias("answers"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("videos")))).cast("bigint").alias("videos")).drop("session")

@@ -14,7 +14,7 @@ and the top/bottom-score reports rank distinct scores rather than rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edulake.functions import columns as C
@@ -476,3 +476,41 @@ def knowledge_point_results(answers: DataFrame, points: DataFrame, links: DataFr
     result = per_learner.groupBy("pointid", *day).agg(*totals, F.count("*").alias("learners"))
     rate = F.when(F.col("errcount") + F.col("rightcount") > 0, _rate("errcount", "rightcount"))
     return result.select("pointid", "answers", "learners", "errcount", "rightcount", rate.alias("rate"), "dt", "dn")
+
+
+# -- learners ---------------------------------------------------------------------------
+
+def learner_report_cards(answers: DataFrame, pass_mark: int = 60) -> DataFrame:
+    """Best score, result, time spent and place of every learner per paper view and site.
+
+    Equal answers count once, and those without a paper view not at all.
+    Negative scores are no scores, and `pass_mark` itself fails. Places come from the number of learners per
+    distinct score, so learners are never sorted, however many took a paper.
+    """
+    paper = ["paperviewid", "dn"]
+    cards = answers.dropDuplicates().where("paperviewid != 0").groupBy("userid", *paper).agg(
+        F.count("*").alias("answers"), F.sum("spendtime").alias("spendtime"), F.max(F.when(F.col("score") >= 0, F.col("score"))).alias("best_score"))
+    scored = F.when(F.col("best_score").isNotNull(), F.col("n")).otherwise(0)
+    higher = Window.partitionBy(*paper).orderBy(F.desc_nulls_last("best_score")).rowsBetween(Window.unboundedPreceding, -1)
+    places = cards.groupBy(*paper, "best_score").agg(F.count("*").alias("n")).select(
+        *[F.col(c).alias(f"of_{c}") for c in (*paper, "best_score")], F.sum(scored).over(Window.partitionBy(*paper)).alias("learners"),
+        F.when(F.col("best_score").isNotNull(), 1 + F.coalesce(F.sum("n").over(higher), F.lit(0))).alias("place"))
+    places, _ = checked_broadcast(places)
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in (*paper, "best_score")]
+    return cards.join(places, same).select(
+        "userid", "paperviewid", "answers", "spendtime", "best_score", (F.col("best_score") > pass_mark).alias("passed"), "place", "learners", "dn")
+
+
+def wrong_question_book(answers: DataFrame, links: DataFrame) -> DataFrame:
+    """Questions whose latest answer by a learner was wrong, with the points to review.
+
+    Equal answers count once, and those without a question not at all. Times
+    compare as text, a missing one first; one wrong answer among several at the
+    latest time is enough. `links` name the knowledge points of questions.
+    """
+    wrong = (F.col("question_answer") == 0).cast("int")
+    latest = answers.dropDuplicates().where("questionid != 0").groupBy("userid", "questionid", "dn").agg(
+        F.max(F.struct("lasttime", wrong.alias("wrong"))).alias("latest"), F.count("*").alias("attempts"), F.sum(wrong).alias("errcount"))
+    points = links.groupBy("questionid", "dn").agg(F.sort_array(F.collect_set("pointid")).alias("pointids"))
+    return latest.where("latest.wrong = 1").join(checked_broadcast(points)[0], ["questionid", "dn"], "left").select(
+        "userid", "questionid", "latest.lasttime", "attempts", "errcount", F.coalesce("pointids", F.array().cast("array<bigint>")).alias("pointids"), "dn")
