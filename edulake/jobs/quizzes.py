@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edulake.jobs.common import Inputs, context
+from edulake.plans import catalog
 from edulake.plans import difficulty as D
 from edulake.plans import quizzes as Q
 from edulake.sinks.warehouse import Warehouse
@@ -212,3 +213,8 @@ def wrong_question_book(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     lines = inputs.log_lines.where(F.col("logname") == specs.QZ_POINT_QUESTION.logname)
     return Q.wrong_question_book(inputs.answers, inputs.log(specs.QZ_POINT_QUESTION, latest_day(lines)))
+
+
+def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog records added, withdrawn or edited since the snapshot before, field by field."""
+    return catalog.catalog_changes(Inputs(spark, data_dir).log_lines)

@@ -362,3 +362,32 @@ def study_sessions(plays: DataFrame, answers: DataFrame) -> DataFrame:
         F.timestamp_millis(F.min("start")).alias("session_start"), F.timestamp_millis(F.max("end")).alias("session_end"),
         F.sum("plays").alias("plays"), F.sum("answers").alias("answers"),
         F.size(F.array_distinct(F.flatten(F.collect_list("videos")))).cast("bigint").alias("videos")).drop("session")
+
+
+def shared_accounts(log: DataFrame) -> DataFrame:
+    """Accounts whose plays run on two or more devices at once, and for how long.
+
+    A play runs from ts up to te; those without a device or a later te are left
+    out. Per device only what a play adds to earlier ones is kept. Each such
+    range starts and ends one running device, and one ordered pass over an
+    account's starts and ends finds the shared time up to each of them. A device
+    took part if shared time passed between its starts and ends.
+    """
+    plays = log.where("te > ts").select("uid", F.upper(F.trim("sourceType")).alias("device"), "ts", "te").where("device != ''").distinct()
+    earlier = Window.partitionBy("uid", "device").orderBy("ts", "te").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = plays.withColumn("reached", F.max("te").over(earlier)).select("uid", "device", F.greatest("ts", "reached").alias("ts"), "te").where("te > ts")
+    ends = F.array(*[F.struct(F.col(c).alias("at"), F.lit(k).alias("change")) for c, k in (("ts", 1), ("te", -1))])
+    order = Window.partitionBy("uid").orderBy("at")
+    before = order.rangeBetween(Window.unboundedPreceding, -1)
+    running = ranges.select("uid", "device", F.inline(ends)).select(
+        "uid", "device", "at", "change", F.lead("at").over(order).alias("next"),
+        F.sum("change").over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("now"), F.coalesce(F.sum("change").over(before), F.lit(0)).alias("earlier"))
+    # of several changes at one moment, the last one in order has the time until the next moment
+    shared = (F.col("now") > 1) & (F.col("next") > F.col("at"))
+    timed = running.withColumns({"shared": shared, "ms": F.when(shared, F.col("next") - F.col("at")).otherwise(0)}).withColumn("passed", F.coalesce(F.sum("ms").over(before), F.lit(0)))
+    per_device = timed.groupBy("uid", "device").agg(
+        F.sum("ms").alias("ms"), F.count_if(F.col("shared") & (F.col("earlier") < 2)).alias("episodes"), F.min(F.when(F.col("shared"), F.col("at"))).alias("first_ts"),
+        F.max(F.when(F.col("shared"), F.col("next"))).alias("last_ts"), F.sum(-F.col("change") * F.col("passed")).alias("together"))
+    return per_device.groupBy("uid").agg(
+        F.sum("ms").alias("shared_ms"), F.sum("episodes").alias("episodes"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.sort_array(F.collect_set(F.when(F.col("together") > 0, F.col("device")))).alias("devices")).where("shared_ms > 0")

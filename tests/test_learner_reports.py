@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from edulake.plans import activity as A
 from edulake.plans import members as M
 from edulake.plans import quizzes as Q
+from edulake.plans.catalog import catalog_changes
 
 PLAYS = "uid long, cwareid long, videoid long, ts long, te long"
 
@@ -51,3 +52,19 @@ def test_campaigns_count_each_member_once(spark):
     got = {(r.ad_id, r.dn): tuple(r)[1:-1] for r in M.campaign_results(members, ads, paid, answered, spark.createDataFrame([(1,), (1,)], "uid long")).collect()}
     zero = Decimal("0.0000")
     assert got == {(5, "x"): ("a", 2, 2, 1, Decimal("20.1000"), Decimal("10.05")), (None, "x"): (None, 1, 0, 0, zero, Decimal("0.00")), (None, "y"): (None, 1, 1, 0, zero, Decimal("0.00"))}
+
+
+def test_accounts_are_shared_while_two_devices_run(spark):
+    plays = [(1, "PC", 0, 10), (1, "app ", 5, 20), (1, "APP", 6, 9), (1, "H5", 18, 30), (1, "H5", 18, 30), (2, "PC", 0, 5), (2, "APP", 5, 9), (2, "PC", 3, 5), (3, "PC", 0, 9), (3, " ", 0, 9),
+             (3, None, 0, 9), (3, "APP", 4, 4), (3, "APP", 5, None), (4, "A", 0, 30), (4, "B", 0, 10), (4, "C", 10, 20), (4, "D", 40, 50), (4, "A", 30, 35)]
+    got = {r.uid: tuple(r)[1:] for r in A.shared_accounts(spark.createDataFrame(plays, "uid long, sourceType string, ts long, te long")).collect()}
+    assert got == {1: (7, 2, 5, 20, ["APP", "H5", "PC"]), 4: (20, 1, 0, 20, ["A", "B", "C"])}
+
+
+def test_catalog_changes_compare_each_snapshot_with_the_one_before(spark):
+    lines = [("d1", '{"pointid": 1, "dn": "a", "name": "x", "score": "5"}'), ("d1", '{"pointid": "2", "dn": "a", "name": "y"}'), ("d1", '{"pointid": " ", "name": "y"}'),
+             ("d3", '{"pointid": "1", "dn": "a", "name": "z", "score": 5, "dt": "d3"}'), ("d3", '{"pointid": "1", "dn": "a", "name": "z", "score": 5}'), ("d3", '{"pointid": 3, "name": "", "score": null}'), ("d4", "[]")]
+    df = spark.createDataFrame([("qz_point.log", *x) for x in lines] + [("vip_level.log", "d2", '{"pointid": 1}')], "logname string, dt string, line string")
+    got = {(r.dt, r.id, r.field, r.dn): (r.old_values, r.new_values) for r in catalog_changes(df).collect()}
+    assert got == {("d3", "1", "name", "a"): (["x"], ["z"]), ("d3", "2", "name", "a"): (["y"], []), ("d3", "3", "name", None): ([], [""]), ("d4", "1", "name", "a"): (["z"], []),
+                   ("d4", "1", "score", "a"): (["5"], []), ("d4", "3", "name", None): ([""], [])}
