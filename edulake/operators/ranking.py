@@ -83,3 +83,13 @@ def rows_with_top_values(df: DataFrame, keys: list[str], value: str, n: int, des
     cond = [df[k] == winners[f"_w_{k}"] for k in keys] + [df[value].eqNullSafe(winners["_w_value"])]
     joined = df.join(winners, cond, "inner")
     return joined.drop(*[f"_w_{k}" for k in keys], "_w_value")
+
+
+def ordered(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows by some columns, descending where a minus stands before the name.
+
+    Ties go by the other columns, so that the order is always the same. It sorts
+    all rows: meant for reports that people read, not for tables on their way.
+    """
+    first = [F.desc(k[1:]) if k.startswith("-") else F.asc(k) for k in keys]
+    return df.orderBy(*first, *[c for c in df.columns if c not in {k.removeprefix("-") for k in keys}])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from edulake.jobs import reports
 from edulake.operators.ranking import first_per_key, first_per_key_latest
+from edulake.sinks.warehouse import Warehouse
 
 
 def test_first_per_key_puts_null_last(spark):
@@ -19,3 +21,11 @@ def test_latest_then_smallest(spark):
     df = spark.createDataFrame(rows, "k long, lastlogin string, other string")
     got = {r.k: (r.lastlogin, r.other) for r in first_per_key_latest(df, ["k"], "lastlogin", ["other"]).collect()}
     assert got == {1: ("2024-01-02", "a"), 2: (None, "p")}
+
+
+def test_reports_are_read_in_their_order(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, f"{scratch}/wh_reports")
+    monkeypatch.setattr(reports, "context", lambda *_: (None, wh))
+    rows = [(3, 1, "d1", "a"), (1, 5, "d1", "b"), (2, 5, "d1", "a"), (4, None, "d1", "a"), (5, 9, "d2", "a")]
+    wh.replace_partitions(spark.createDataFrame(rows, "questionid long, errcount long, dt string, dn string"), "ads_user_question_detail")
+    assert [r.questionid for r in reports.report(spark, "made-up", "ads_user_question_detail", "d1").collect()] == [1, 2, 3, 4]
