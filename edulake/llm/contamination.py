@@ -49,23 +49,27 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     `position` is the word of the document where the item begins (below 0 if its
     beginning is missing), `agreeing` of `compared` words are equal there. Items
     of fewer than ten words match only as a whole; null ones and those without
-    words match nothing. Repeated rows give one row. The seeds of the items are broadcast if they are at most
-    a million rows, otherwise both sides are shuffled.
+    words match nothing. Repeated rows give one row. The seeds of
+    the items, of at most twenty words each, are broadcast if they are at most a
+    million rows, otherwise both sides are shuffled.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), word_hashes(F.col(item_text)).alias("item"))
-    seeds = written(_spans(items, "item").withColumnRenamed("at", "item_at").dropDuplicates(["item_id", "item_at", "seed"]), "benchmark-seeds")
+    size = F.least(F.size("item"), F.lit(AROUND))
+    first = F.least(F.greatest(F.floor((F.col("at") - (AROUND - SPAN) // 2) / 5) * 5, F.lit(0)), F.size("item") - size).cast("int")
+    # a seed takes along only the words around it, however long its item is
+    seeds = _spans(items, "item").withColumns({"compared": size, "first": first}).select(
+        "item_id", F.col("at").alias("item_at"), "seed", "compared", "first", F.slice("item", F.col("first") + 1, F.col("compared")).alias("item"))
+    seeds = written(seeds.dropDuplicates(["item_id", "item_at", "seed"]), "benchmark-seeds")
     side = F.broadcast(seeds) if seeds.count() <= BROADCAST_ROWS else seeds
     texts = docs.select(F.col(doc_id).alias("doc_id"), word_hashes(F.col(text)).alias("words"))
     places = _spans(texts, "words")
     hits = places.join(side, "seed").withColumn("position", F.col("at") - F.col("item_at"))
-    size = F.least(F.size("item"), F.lit(AROUND))
-    first = F.least(F.greatest(F.floor((F.col("item_at") - (AROUND - SPAN) // 2) / 5) * 5, F.lit(0)), F.size("item") - size).cast("int")
     missing = F.greatest(-(F.col("position") + F.col("first")), F.lit(0))
     part = lambda words, start: F.slice(words, start + missing + 1, F.col("compared") - missing)
     # a hit takes along only the words to compare; comparing after the aggregate keeps the join's code short and fast
-    hits = hits.withColumns({"compared": size, "first": first}).select(
+    hits = hits.select(
         "doc_id", "item_id", "position", "compared", "first",
-        part("words", F.col("position") + F.col("first")).alias("words"), part("item", F.col("first")).alias("item"),
+        part("words", F.col("position") + F.col("first")).alias("words"), part("item", F.lit(0)).alias("item"),
     ).dropDuplicates(["doc_id", "item_id", "position", "first"])
     agreeing = F.size(F.filter(F.zip_with("words", "item", lambda a, b: a == b), lambda same: same))
     found = hits.withColumn("agreeing", agreeing).where(F.col("agreeing") >= AGREE * F.col("compared")).select("doc_id", "item_id", "position", "compared", "agreeing")

@@ -150,6 +150,14 @@ def test_passages_are_found_in_spite_of_replaced_words(spark):
     assert {r.doc_id: r.position for r in got}[0] == 120
 
 
+def test_passages_of_long_items_are_found_at_their_place(spark):
+    item = prose(60, 3000).split()
+    changed = [*item[700:712], "changed", *item[713:730]]
+    texts = [" ".join(item[1000:1040]), f"{prose(61)} {' '.join(changed)}", " ".join(item[2985:]), prose(62), " ".join(item[50:60] + prose(63).split())]
+    got = contamination.benchmark_passages(documents(spark, texts), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: r.position for r in got} == {0: -1000, 1: 120 - 700}
+
+
 def test_short_items_are_found_word_for_word(spark):
     texts = ["Say: what is the capital of Peru?", "what is the capital city of Peru", f"{prose(12)} six times seven {prose(13)}", "six times", None]
     benchmark = spark.createDataFrame([(1, "What is the capital of Peru?"), (2, "Six times seven"), (3, ""), (4, "?")], "item_id long, text string")
