@@ -24,10 +24,10 @@ QUARANTINE = "quarantine_json_lines"
 
 def _write_dimension(wh: Warehouse, df: DataFrame, spec: specs.LogSpec) -> DataFrame:
     if spec.dated:
-        wh.replace_partitions(df, spec.table, compact=True, covers={})
-    else:
-        wh.replace_table(df, spec.table, ("dn",))
-    return wh.read(spec.table).select(*spec.columns)
+        return wh.published(df, spec.table, compact=True, covers={}).select(*spec.columns)
+    rows = wh.scratch().write(df)
+    wh.replace_table(rows, spec.table, ("dn",))
+    return rows.select(*spec.columns)
 
 
 def _json_load(spark: SparkSession, data_dir: str, spec: specs.LogSpec) -> DataFrame:
@@ -58,8 +58,7 @@ def load_sale_course(spark: SparkSession, data_dir: str) -> DataFrame:
 def _typed_load(spark: SparkSession, data_dir: str, table: str, build) -> DataFrame:
     inputs, wh = context(spark, data_dir)
     df = build(inputs)
-    wh.replace_partitions(df, table, covers={})
-    return wh.read(table).select(*df.columns)
+    return wh.published(df, table, covers={})
 
 
 def load_member(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,19 +84,17 @@ def load_qz_answer(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_course_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order payments, also kept as a copy bucketed on orderid."""
     inputs, wh = context(spark, data_dir)
-    df = inputs.course_payments
-    wh.replace_partitions(df, "dwd_course_pay", covers={})
+    df = wh.published(inputs.course_payments, "dwd_course_pay", covers={})
     wh.write_bucketed(df, "dwd_course_pay_bucketed", "orderid", 10)
-    return wh.read("dwd_course_pay").select(*df.columns)
+    return df
 
 
 def load_course_shopping_cart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart lines, also kept as a copy bucketed on orderid."""
     inputs, wh = context(spark, data_dir)
-    df = inputs.cart_lines
-    wh.replace_partitions(df, "dwd_course_shopping_cart", covers={})
+    df = wh.published(inputs.cart_lines, "dwd_course_shopping_cart", covers={})
     wh.write_bucketed(df, "dwd_course_shopping_cart_bucketed", "orderid", 10)
-    return wh.read("dwd_course_shopping_cart").select(*df.columns)
+    return df
 
 
 def _snapshot_parse(spec: specs.LogSpec):
@@ -129,9 +126,8 @@ load_qz_center = _snapshot_parse(specs.QZ_CENTER)
 def json_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every raw line that is not a JSON object, all logs and days."""
     inputs, wh = context(spark, data_dir)
-    rejects = json_rejects(inputs.log_lines)
-    wh.replace_partitions(rejects, QUARANTINE, ("logname", "dt"), compact=True, covers={})
-    return wh.read(QUARANTINE).select("logname", "dt", "line")
+    rejects = wh.published(json_rejects(inputs.log_lines), QUARANTINE, partition_cols=("logname", "dt"), compact=True, covers={})
+    return rejects.select("logname", "dt", "line")
 
 
 def _manifest(spark: SparkSession, rows: list[tuple[str, DataFrame | None, str | None]], counts: DataFrame | None,

@@ -133,3 +133,19 @@ def test_applying_a_day_writes_only_that_day(spark, scratch):
     got = history(members.apply_history_days(spark, inputs([every[0], every[3]]), wh, [days[1]]))
     assert got == [(1, 10.0, "2024-03-01", "2024-03-03"), (1, 11.0, "2024-03-03", "9999-12-31")]
     assert versions() == {"earlier": [1], days[1]: [1, 2], days[2]: [1]}
+
+
+def test_published_rows_outlive_a_replaced_partition(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh_published")
+    frame = lambda *rows: spark.createDataFrame(rows, "x long, dt string, dn string")
+    first = wh.published(frame((1, "d1", "a"), (2, "d1", ""), (3, "d1", None)), "t")
+    assert wh.read("t").count() == 3
+    wh.published(frame((4, "d1", "a"), (5, "d1", "")), "t")
+    assert rows(first) == [(1, "d1", "a"), (2, "d1", ""), (3, "d1", None)]
+    assert rows(wh.read("t").select("x", "dt", "dn")) == [(3, "d1", None), (4, "d1", "a"), (5, "d1", "")]
+
+
+def test_a_report_is_readable_after_another_job_replaced_its_tables(spark, sf0001):
+    top = members.top_paying_members(spark, sf0001)
+    members.member_reports_daily(spark, sf0001)
+    assert top.count() > 0
