@@ -1,6 +1,6 @@
 """State of one (learner, courseware, video) key: merged watched ranges and sums.
 
-Used by `applyInPandasWithState`: each micro-batch brings the key's new plays.
+For callers that keep merged ranges instead of plays: each batch brings the key's new plays.
 Plays are taken in (ps, pe, ts, te) order; a play's new seconds are the part of
 its range covered neither by the stored ranges nor by earlier plays of the
 batch. Everything is vectorised with NumPy over the batch's plays.

@@ -84,3 +84,15 @@ def test_published_lines_can_be_streamed(spark, scratch):
     publish_lines(lines.limit(1), "other_topic", folder)
     got = S.registration_stream(spark, folder, PUBLISHED, f"{scratch}/published-out", f"{scratch}/published-ckpt").collect()
     assert [r.num for r in got] == [4]
+
+
+def test_watch_time_does_not_depend_on_the_batches(spark, scratch):
+    schema = "uid long, cwareid long, videoid long, chapterid long, edutypeid long, subjectid long, sourceType string, ts long, te long, ps long, pe long"
+    # made-up plays: the second file holds the one that starts earlier in the video
+    plays = [(1, 2, 3, 0, 0, 0, "pc", 20_000, 30_000, 5, 25), (1, 2, 3, 0, 0, 0, "pc", 0, 10_000, 0, 10), (1, 2, 4, 0, 0, 0, "pc", 0, 10_000, 7, 7)]
+    topic = f"{scratch}/cut/topic"
+    for k in range(2):
+        spark.createDataFrame(plays[k:k + 1] + plays[2:] * k, schema).coalesce(1).write.parquet(f"{topic}/part={k}")
+    kind = spark.createDataFrame([], schema).schema
+    out = S.video_learning_stream(spark, topic, kind, f"{scratch}/cut/out", f"{scratch}/cut/ckpt", max_per_trigger=1)
+    assert {tuple(r) for r in out["video_learn_detail"].select(*A.VIDEO_KEY, "totaltime", "effecttime", "completetime").collect()} == {(1, 2, 3, 20, 17, 25), (1, 2, 4, 10, 0, 0)}
