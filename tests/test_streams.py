@@ -96,3 +96,4 @@ def test_watch_time_does_not_depend_on_the_batches(spark, scratch):
     kind = spark.createDataFrame([], schema).schema
     out = S.video_learning_stream(spark, topic, kind, f"{scratch}/cut/out", f"{scratch}/cut/ckpt", max_per_trigger=1)
     assert {tuple(r) for r in out["video_learn_detail"].select(*A.VIDEO_KEY, "totaltime", "effecttime", "completetime").collect()} == {(1, 2, 3, 20, 17, 25), (1, 2, 4, 10, 0, 0)}
+    assert {r.videoid: [tuple(x) for x in r.play_interval] for r in out["video_interval"].collect()} == {3: [(0, 25)], 4: []}
