@@ -149,3 +149,13 @@ def test_a_report_is_readable_after_another_job_replaced_its_tables(spark, sf000
     top = members.top_paying_members(spark, sf0001)
     members.member_reports_daily(spark, sf0001)
     assert top.count() > 0
+
+
+def test_partitions_can_be_written_side_by_side(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh_open_files")
+    df = spark.range(60, numPartitions=1).selectExpr("id", "'d1' AS dt", "concat('s', id % 3) AS dn")
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    for most in (4, 2):  # three partitions: all at once, and more than may be open
+        wh.replace_partitions(df, f"t{most}", open_files=most)
+        assert rows(wh.read(f"t{most}").select(df.columns)) == rows(df)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
