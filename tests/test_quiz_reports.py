@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from edulake.jobs import quizzes as JQ
 from edulake.jobs.common import Inputs
@@ -51,3 +52,15 @@ def test_dropped_answers_lack_a_dimension_of_their_day(spark):
     for _ in range(2):  # a rerun doubles nothing
         rows = JQ.dropped_answers(spark, inputs.data_dir).select("userid", "questionid", "lasttime", "score", "missing", "dt", "dn").collect()
         assert sorted(map(str, map(tuple, rows))) == sorted(map(str, want))
+
+
+def test_large_dimensions_meet_the_answers_before_chapters_repeat_them(spark, monkeypatch):
+    monkeypatch.setattr(Q, "checked_broadcast_many", lambda sides: [(side, False) for side in sides])
+    side = lambda columns, n=1: spark.range(n).select(*[F.lit("1").alias(c) for c in columns])
+    dims = Q.Dimensions(side(Q.CHAPTER_COLUMNS, 3), *map(side, (Q.COURSE_COLUMNS, Q.MAJOR_COLUMNS, Q.PAPER_COLUMNS, Q.QUESTION_COLUMNS)))
+    answers = side(["userid", "questionid", "useranswer", "istrue", "lasttime", "opertype", "spendtime", "chapterid", "sitecourseid", "majorid",
+                    "paperviewid", "score", "question_answer", "dt", "dn"], 2)
+    detail = Q.answer_detail(answers, dims, "1")
+    assert detail.count() == 6 and detail.columns == Q.DETAIL_COLUMNS
+    last = next(line for line in detail._jdf.queryExecution().analyzed().toString().splitlines() if "Join Inner" in line)
+    assert "chapterid" in last
