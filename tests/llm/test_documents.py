@@ -59,6 +59,12 @@ def test_classes_of_a_large_loose_group_equal_brute_force(spark):
     assert got == dict(enumerate(least))
 
 
+def test_copies_of_long_texts_are_not_collected_as_common(spark):
+    texts = [prose(300 + i, 2000) for i in range(40)]
+    hashes, idf = near_duplicates.common_shingles(documents(spark, texts * 2))
+    assert len(hashes) == len(idf) < 8000  # of 80,000 different shingles, each found twice
+
+
 def test_block_similarities_equal_those_of_pairs():
     texts = pa.array([prose(1), f"{prose(1)} more", "a b c d e f " * 9, "a b c d e f " * 7, None, "", "one"])
     common = np.empty(0, np.uint64), np.empty(0)
