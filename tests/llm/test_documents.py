@@ -65,6 +65,14 @@ def test_copies_of_long_texts_are_not_collected_as_common(spark):
     assert len(hashes) == len(idf) < 8000  # of 80,000 different shingles, each found twice
 
 
+def test_an_article_in_the_frames_of_two_sites_is_one_class(spark):
+    frames = [prose(500, 24), prose(501, 24)]
+    texts = [f"{frames[i % 2]} {prose(600 + i, 150)}" for i in range(300)]
+    texts.append(texts[0].replace(frames[0], frames[1]))
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()}
+    assert got == {**{i: i for i in range(300)}, 300: 0}
+
+
 def test_block_similarities_equal_those_of_pairs():
     texts = pa.array([prose(1), f"{prose(1)} more", "a b c d e f " * 9, "a b c d e f " * 7, None, "", "one"])
     common = np.empty(0, np.uint64), np.empty(0)
