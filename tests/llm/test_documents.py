@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from edulake.llm import contamination, near_duplicates, pieces, quality, rules, site_lines, toxicity
 
 COLUMNS = "doc_id long, text string, source string, id string, words string, digest long"
@@ -65,14 +66,23 @@ def test_copies_of_long_texts_are_not_collected_as_common(spark):
     assert len(hashes) == len(idf) < 8000  # of 80,000 different shingles, each found twice
 
 
-def test_an_article_in_the_frames_of_two_sites_is_one_class(spark):
+def framed_articles():
+    """300 articles in the frames of two sites, and the first one again in the other frame."""
     frames = [prose(500, 24), prose(501, 24)]
     texts = [f"{frames[i % 2]} {prose(600 + i, 150)}" for i in range(300)]
-    texts.append(texts[0].replace(frames[0], frames[1]))
-    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()}
+    return [*texts, texts[0].replace(frames[0], frames[1])]
+
+
+def test_an_article_in_the_frames_of_two_sites_is_one_class(spark):
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents(spark, framed_articles())).collect()}
     assert got == {**{i: i for i in range(300)}, 300: 0}
 
 
+def test_the_pipeline_keeps_an_article_of_two_sites_once(spark):
+    kept = corpus_pipeline.one_of_each_class(spark, documents(spark, framed_articles()), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(300))
+
+
 def test_block_similarities_equal_those_of_pairs():
     texts = pa.array([prose(1), f"{prose(1)} more", "a b c d e f " * 9, "a b c d e f " * 7, None, "", "one"])
     common = np.empty(0, np.uint64), np.empty(0)
