@@ -42,6 +42,8 @@ ENDS = breaks(b".,;:!?\n\v\f\r")
 BETWEEN_WORDS = ENDS | breaks(b" \t")
 TABLE_BITS = 26
 HELD = 1 << 21
+HELD_PHRASES, ADDED_PHRASES = 3 << 17, 1 << 17
+SLICE, COMPARED = 1 << 20, 1 << 16
 SENT = 1 << 18
 
 _BASE = 0xD1342543DE82EF95
@@ -53,7 +55,7 @@ class Phrases:
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, languages: np.ndarray):
         starts, ends, self.rows = find_words(data, offsets, BETWEEN_WORDS)
-        self.piece = np.cumsum(ENDS[data])[starts] + self.rows
+        self.piece = np.cumsum(ENDS[data], dtype=np.int32)[starts] + self.rows
         self.text, self.starts, self.ends = spaced_text(data, starts, ends, LOWER)
         n = len(starts)
         words = hash_words(self.text, self.starts, self.ends)
@@ -124,7 +126,7 @@ def with_marks(texts: DataFrame, table: np.ndarray, marked: int, longest: int, l
 
         for batch in batches:
             _, languages = _languages(batch.column(0))
-            for first, data, offsets in slices(batch.column(1)):
+            for first, data, offsets in slices(batch.column(1), SLICE):
                 phrases = Phrases(data, offsets, languages[1, first : first + len(offsets) - 1])
                 held += [phrases.fingerprints(at, n) for n, at in possible_runs(phrases, known.value, marked, longest) if n > marked]
                 if sum(map(len, held)) >= HELD:
@@ -154,31 +156,28 @@ def _written_out(phrases: Phrases, at: np.ndarray, n: int) -> tuple[np.ndarray,
     pointer = at[firsts][group]
     length = phrases.ends[at + n - 1] - phrases.starts[at]
     same = length == phrases.ends[pointer + n - 1] - phrases.starts[pointer]
-    each = np.flatnonzero(same)
-    unequal = phrases.text[spans(phrases.starts[at[each]], length[each])] != phrases.text[spans(phrases.starts[pointer[each]], length[each])]
-    if unequal.any():
-        same[each[np.unique(np.repeat(np.arange(len(each)), length[each])[unequal])]] = False
+    every = np.flatnonzero(same)
+    for a in range(0, len(every), COMPARED):
+        each = every[a : a + COMPARED]
+        unequal = phrases.text[spans(phrases.starts[at[each]], length[each])] != phrases.text[spans(phrases.starts[pointer[each]], length[each])]
+        if unequal.any():
+            same[each[np.unique(np.repeat(np.arange(len(each)), length[each])[unequal])]] = False
     other = at[~same]
     return np.r_[at[firsts], other], np.r_[np.bincount(group[same], minlength=len(firsts)), np.ones(len(other), np.int64)]
 
 
-def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, text: str = "text", lang: str = "lang") -> DataFrame:
-    """`lang`, `phrase`, `n_words` and `n` of all runs of one to five words found `least` times or more.
+def partial_counts(texts: DataFrame, table: np.ndarray) -> DataFrame:
+    """`lang`, `phrase`, `n_words` and `n` of all runs that can be frequent, as each task counts them.
 
-    The empty phrase, of no words, counts all words of a language. A null text
-    counts as empty and a null language as `und`. Repeated rows count each time.
-    Other columns are ignored.
+    Every task meets most of the frequent phrases and returns each of them. So
+    there is one task for each core, however many files the texts fill.
     """
-    texts = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
-    table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
-    for marked, longest in itertools.pairwise(MARKED):
-        table = with_marks(texts, table, marked, longest, least)
-    known = docs.sparkSession.sparkContext.broadcast(table)
+    known = texts.sparkSession.sparkContext.broadcast(table)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, languages = _languages(batch.column(0))
-            for first, data, offsets in slices(batch.column(1)):
+            for first, data, offsets in slices(batch.column(1), SLICE):
                 rows = slice(first, first + len(offsets) - 1)
                 phrases = Phrases(data, offsets, languages[1, rows])
                 of = languages[0, rows].astype(np.int64)
@@ -195,20 +194,38 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, text: str = "tex
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        known_phrases = 0
 
-        def report() -> list[pa.RecordBatch]:
+        def added_up() -> list[pa.RecordBatch]:
             total = pa.Table.from_batches(held).group_by(["lang", "phrase", "n_words"]).aggregate([("n", "sum")])
-            held.clear()
             return total.rename_columns({"n_sum": "n"}).select(["lang", "phrase", "n_words", "n"]).to_batches(SENT)
 
         for batch in found(batches):
             held.append(batch)
-            if sum(map(len, held)) >= HELD >> 2:
-                yield from report()
+            if sum(map(len, held)) >= known_phrases + ADDED_PHRASES:
+                held = added_up()
+                known_phrases = sum(map(len, held))
+                if known_phrases > HELD_PHRASES:
+                    yield from held
+                    held, known_phrases = [], 0
         if held:
-            yield from report()
+            yield from added_up()
+
+    return texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(read, "lang string, phrase string, n_words int, n long")
 
-    counts = texts.mapInArrow(read, "lang string, phrase string, n_words int, n long")
+
+def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, text: str = "text", lang: str = "lang") -> DataFrame:
+    """`lang`, `phrase`, `n_words` and `n` of all runs of one to five words found `least` times or more.
+
+    The empty phrase, of no words, counts all words of a language. A null text
+    counts as empty and a null language as `und`. Repeated rows count each time.
+    Other columns are ignored.
+    """
+    texts = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
+    table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
+    for marked, longest in itertools.pairwise(MARKED):
+        table = with_marks(texts, table, marked, longest, least)
+    counts = partial_counts(texts, table)
     return counts.groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("n_words") == 0))
 
 

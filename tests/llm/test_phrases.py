@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from edulake.llm import collocations
 
@@ -76,5 +77,13 @@ def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     assert [tuple(r) for r in collocations.collocations(counts).collect()] == [("en", 1, "x y", a, left, right, n, 1000 * a * n // (left * right))]
 
 
+def test_partial_counts_do_not_grow_with_the_number_of_files(spark):
+    texts = spark.range(6400).selectExpr("'en' lang", "'one two three' text").repartition(64)
+    every = np.full(1 << (collocations.TABLE_BITS - 3), 255, np.uint8)
+    counts = collocations.partial_counts(texts, every).groupBy("phrase").agg(F.count("*").alias("rows"), F.sum("n").alias("n")).collect()
+    assert {r.phrase: r.n for r in counts} == {"": 19200} | dict.fromkeys(["one", "two", "three", "one two", "two three", "one two three"], 6400)
+    assert max(r.rows for r in counts) <= spark.sparkContext.defaultParallelism
+
+
 def test_no_documents_have_no_collocations(spark):
     assert collocations.collocations(documents(spark, [("a", "en")]).limit(0)).count() == 0
