@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from edulake.llm import contamination, near_duplicates, pieces, quality, rules, site_lines, toxicity
+from edulake.llm.words import text_bytes
 
 COLUMNS = "doc_id long, text string, source string, id string, words string, digest long"
 
@@ -66,6 +67,15 @@ def test_copies_of_long_texts_are_not_collected_as_common(spark):
     assert len(hashes) == len(idf) < 8000  # of 80,000 different shingles, each found twice
 
 
+def test_every_shingle_weighs_by_the_documents_that_have_it(spark):
+    phrases = {1: prose(700, 5), 3: prose(701, 5), 12: prose(702, 5), 60: prose(703, 5)}
+    texts = [" ".join([prose(710 + i, 60), *(p for n, p in phrases.items() if i < n)]) for i in range(200)]
+    common = near_duplicates.common_shingles(documents(spark, texts))
+    for n, phrase in phrases.items():
+        _, weights = near_duplicates.weighted_set(*text_bytes(pa.array([phrase])), common)
+        assert weights.tolist() == pytest.approx([1 - 0.4 * np.log(n) / (1 + np.log(200))], abs=0.01)
+
+
 def framed_articles():
     """300 articles in the frames of two sites, and the first one again in the other frame."""
     frames = [prose(500, 24), prose(501, 24)]
