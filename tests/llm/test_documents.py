@@ -93,6 +93,13 @@ def test_the_pipeline_keeps_an_article_of_two_sites_once(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(300))
 
 
+def test_the_pipeline_keeps_an_article_in_rare_frames_once(spark):
+    frames = [prose(502, 20), prose(503, 20)]
+    texts = [f"{frames[i % 2] if i < 40 else ''} {prose(1000 + i, 150)}" for i in range(600)]
+    docs = documents(spark, [*texts, texts[0].replace(frames[0], frames[1])])
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_class(spark, docs, "").collect()) == list(range(600))
+
+
 def test_block_similarities_equal_those_of_pairs():
     texts = pa.array([prose(1), f"{prose(1)} more", "a b c d e f " * 9, "a b c d e f " * 7, None, "", "one"])
     common = np.empty(0, np.uint64), np.empty(0)
