study_sessions: shuffle each log once, by learner and half hour

Symptom: study_sessions wrote 286 MB of shuffle data for 0.05 GB of plays and answers.
Evidence: Dropping repeated rows dealt both logs out by all their columns. Adding up the half hours then needed a second shuffle by learner and half hour, and ordering them a third one by learner.
Fix: Equal rows begin in the same half hour, so both logs are dealt out by learner and half hour at once. The same task drops the repeats, in sorted order instead of in two hash tables, and adds up the half hours.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 630 -> 687 s, shuffle 2.91 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 3372 -> 2278 s, shuffle 17.34 -> 14.02 GB, spill 7.13 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 46 -> 24 s, peak JVM execution memory of a task 885 -> 268 MB; with hot keys, at 1 GB of input CPU 708 -> 596 s, shuffle 2.80 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -374,6 +374,18 @@ def audience_curve(log: DataFrame) -> DataFrame:
 SESSION_GAP_MS = 30 * 60 * 1000
 
 
+def _once_by_half_hour(log: DataFrame, uid: str, start: Column) -> DataFrame:
+    """Rows of a log that have a start, equal ones once, with the half hour they begin in.
+
+    All rows of a learner's half hour lie in one task afterwards, so adding them
+    up needs no further shuffle. Repeats are dropped in sorted order, because
+    `dropDuplicates` would hold the task's rows in two hash tables.
+    """
+    timed = log.withColumn("half", F.floor(start / SESSION_GAP_MS)).where("half IS NOT NULL").repartition(uid, "half")
+    copies = Window.partitionBy(uid, "half", *[c for c in log.columns if c != uid]).orderBy(F.lit(0))
+    return timed.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+
+
 def study_sessions(plays: DataFrame, answers: DataFrame) -> DataFrame:
     """A learner's plays and answers, cut where nothing runs for more than 30 minutes.
 
@@ -383,12 +395,14 @@ def study_sessions(plays: DataFrame, answers: DataFrame) -> DataFrame:
     half hour of a learner is one row before anything is ordered.
     """
     answered = F.unix_millis(F.try_to_timestamp(F.concat("lasttime", F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX")))
-    every = plays.dropDuplicates().select("uid", F.col("ts").alias("start"), F.greatest("ts", "te").alias("end"), F.struct("cwareid", "videoid").alias("video"))
-    every = every.unionByName(answers.dropDuplicates().select(F.col("userid").alias("uid"), answered.alias("start"), answered.alias("end")), allowMissingColumns=True)
-    halves = every.where("start IS NOT NULL").groupBy("uid", F.floor(F.col("start") / SESSION_GAP_MS).alias("half")).agg(
+    every = _once_by_half_hour(plays, "uid", F.col("ts")).select(
+        "uid", "half", F.col("ts").alias("start"), F.greatest("ts", "te").alias("end"), F.struct("cwareid", "videoid").alias("video"))
+    every = every.unionByName(_once_by_half_hour(answers, "userid", answered).select(
+        F.col("userid").alias("uid"), "half", answered.alias("start"), answered.alias("end")), allowMissingColumns=True)
+    halves = every.groupBy("uid", "half").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.count("video").alias("plays"),
         F.count_if(F.col("video").isNull()).alias("answers"), F.collect_set("video").alias("videos"))
-    order = Window.partitionBy("uid").orderBy("half")
+    order = Window.partitionBy("uid").orderBy("start")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     numbered = halves.withColumn("fresh", (F.col("start") - reached > SESSION_GAP_MS).cast("int")).withColumn("session", F.sum("fresh").over(order))
     return numbered.groupBy("uid", F.coalesce("session", F.lit(0)).alias("session")).agg(

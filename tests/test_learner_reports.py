@@ -23,6 +23,20 @@ def test_sessions_end_after_more_than_half_an_hour(spark):
     assert rows == [(1, 0, 4800, 3, 1, 2), (1, 6600.001, 6600.001, 1, 0, 1), (2, 300, 300, 1, 0, 1), (3, 3600, 3600, 0, 1, 0)]
 
 
+def test_sessions_count_equal_rows_once_also_without_a_learner(spark):
+    plays = [(None, 1, None, 0, None), (None, 1, None, 0, None), (None, 1, 2, 0, None), (1, 1, 1, None, 5), (1, None, None, 7, 9), (1, None, None, 7, 9)]
+    answers = [(None, "1970-01-01 00:30:00", None), (None, "1970-01-01 00:30:00", None), (None, "1970-01-01 00:30:00", "A"), (1, "", "A"), (2, None, None)]
+    got = A.study_sessions(spark.createDataFrame(plays, PLAYS), spark.createDataFrame(answers, "userid long, lasttime string, useranswer string"))
+    rows = {r.uid: (r.session_start.timestamp(), r.session_end.timestamp(), r.plays, r.answers, r.videos) for r in got.collect()}
+    assert rows == {None: (0, 1800, 2, 2, 2), 1: (0.007, 0.009, 1, 0, 1)} and got.count() == 2
+
+
+def test_sessions_shuffle_each_log_once_and_the_half_hours_once(spark):
+    logs = spark.createDataFrame([], PLAYS), spark.createDataFrame([], "userid long, lasttime string")
+    plan = A.study_sessions(*[log.union(log) for log in logs])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def answers(spark, *rows):
     df = spark.createDataFrame(rows, "userid long, paperviewid long, questionid long, score string, question_answer long, lasttime string, dn string")
     return df.withColumns({"score": F.col("score").cast("decimal(4,1)"), "spendtime": F.lit(5).cast("long")})
