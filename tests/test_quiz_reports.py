@@ -54,6 +54,34 @@ def test_dropped_answers_lack_a_dimension_of_their_day(spark):
         assert sorted(map(str, map(tuple, rows))) == sorted(map(str, want))
 
 
+def test_answers_without_keys_are_dropped_as_often_as_they_come(spark):
+    keys = [(name, i, "d", "x") for name in Q.DIMENSION_KEYS for i in (1, None)] + [("major", 2, "d", "x"), ("major", 1, None, "x")]
+    answers = [(1, 1, 1, 1, 1, "d", "x"), (1, 2, 1, 1, 1, "d", "x"), (1, 1, None, 1, 2, "d", "x"), (1, 1, None, 1, 2, "d", "x"), (1, 1, 1, 1, 1, None, "x"), (1, 1, 1, 1, 1, "d", "")]
+    columns = ", ".join(f"{key} long" for key in ("chapterid", "majorid", "paperviewid", "questionid", "sitecourseid"))
+    got = Q.dropped_answers(spark.createDataFrame(answers, f"{columns}, dt string, dn string"), spark.createDataFrame(keys, "dimension string, id long, dt string, dn string"))
+    every = list(Q.DIMENSION_KEYS)
+    assert sorted((r.missing, r.dt or "", r.dn) for r in got.collect()) == sorted([(["course", "paper"], "d", "x")] * 2 + [(every, "", "x"), (every, "d", "")])
+
+
+def test_dropped_answers_pass_over_answers_and_catalog_once(spark, monkeypatch):
+    passed = {name: spark.sparkContext.accumulator(0) for name in ("answers", "majors")}
+
+    def counted(df, name):
+        def count(batches):
+            for batch in batches:
+                passed[name].add(batch.num_rows)
+                yield batch
+        return df.mapInArrow(count, df.schema)
+
+    inputs = Inputs(spark, os.path.join(data_root(), "odd"))
+    want = {"answers": inputs.answers.count(), "majors": JQ._dimensions_of_all_days(inputs).major.count()}
+    answers, majors = Inputs.answers.fget, Q.dim_major
+    monkeypatch.setattr(Inputs, "answers", property(lambda self: counted(answers(self), "answers")))
+    monkeypatch.setattr(Q, "dim_major", lambda snap: counted(majors(snap), "majors"))
+    JQ.dropped_answers(spark, inputs.data_dir)
+    assert {name: n.value for name, n in passed.items()} == want
+
+
 def test_large_dimensions_meet_the_answers_before_chapters_repeat_them(spark, monkeypatch):
     monkeypatch.setattr(Q, "checked_broadcast_many", lambda sides: [(side, False) for side in sides])
     side = lambda columns, n=1: spark.range(n).select(*[F.lit("1").alias(c) for c in columns])
