learner_report_cards: add up the answers once and store the cards

Symptom: learner_report_cards wrote 268 MB of shuffle data for 0.03 GB of answers.
Evidence: The plan went through the answers three times. Places come from the number of learners per score, which was worked out from the answers for the size check and again for the join, beside the cards themselves.
Fix: The cards and the number of learners per score are each written once as tables. The size check and the join read these instead of the answers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 642 -> 517 s, shuffle 2.33 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.49 GB, longest task 10 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2268 -> 1736 s, shuffle 13.45 -> 10.13 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.95 GB, longest task 25 -> 33 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 581 -> 510 s, shuffle 2.11 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.45 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -203,7 +203,8 @@ def knowledge_point_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learner_report_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every learner's result and place per paper view and site, over all days."""
-    return Q.learner_report_cards(Inputs(spark, data_dir).answers)
+    inputs, wh = context(spark, data_dir)
+    return Q.learner_report_cards(inputs.answers, keep=wh.scratch().write)
 
 
 def wrong_question_book(spark: SparkSession, data_dir: str) -> DataFrame:

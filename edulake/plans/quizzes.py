@@ -14,6 +14,7 @@ and the top/bottom-score reports rank distinct scores rather than rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -489,19 +490,21 @@ def knowledge_point_results(answers: DataFrame, points: DataFrame, links: DataFr
 
 # -- learners ---------------------------------------------------------------------------
 
-def learner_report_cards(answers: DataFrame, pass_mark: int = 60) -> DataFrame:
+def learner_report_cards(answers: DataFrame, pass_mark: int = 60, keep: Callable[[DataFrame], DataFrame] = lambda table: table) -> DataFrame:
     """Best score, result, time spent and place of every learner per paper view and site.
 
     Equal answers count once, and those without a paper view not at all.
     Negative scores are no scores, and `pass_mark` itself fails. Places come from the number of learners per
     distinct score, so learners are never sorted, however many took a paper.
+    The cards and these numbers are used more than once: `keep` can store such a
+    table and return it as stored.
     """
     paper = ["paperviewid", "dn"]
-    cards = answers.dropDuplicates().where("paperviewid != 0").groupBy("userid", *paper).agg(
-        F.count("*").alias("answers"), F.sum("spendtime").alias("spendtime"), F.max(F.when(F.col("score") >= 0, F.col("score"))).alias("best_score"))
+    cards = keep(answers.dropDuplicates().where("paperviewid != 0").groupBy("userid", *paper).agg(
+        F.count("*").alias("answers"), F.sum("spendtime").alias("spendtime"), F.max(F.when(F.col("score") >= 0, F.col("score"))).alias("best_score")))
     scored = F.when(F.col("best_score").isNotNull(), F.col("n")).otherwise(0)
     higher = Window.partitionBy(*paper).orderBy(F.desc_nulls_last("best_score")).rowsBetween(Window.unboundedPreceding, -1)
-    places = cards.groupBy(*paper, "best_score").agg(F.count("*").alias("n")).select(
+    places = keep(cards.groupBy(*paper, "best_score").agg(F.count("*").alias("n"))).select(
         *[F.col(c).alias(f"of_{c}") for c in (*paper, "best_score")], F.sum(scored).over(Window.partitionBy(*paper)).alias("learners"),
         F.when(F.col("best_score").isNotNull(), 1 + F.coalesce(F.sum("n").over(higher), F.lit(0))).alias("place"))
     places, _ = checked_broadcast(places)

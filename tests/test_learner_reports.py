@@ -6,6 +6,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from edulake.jobs import quizzes as JQ
+from edulake.jobs.common import Inputs
 from edulake.plans import activity as A
 from edulake.plans import members as M
 from edulake.plans import quizzes as Q
@@ -50,6 +52,29 @@ def test_equal_scores_share_a_place(spark):
                    (4, 8, "x"): (1, 5, None, None, 0), (1, 7, "y"): (1, 5, False, 1, 1)}
 
 
+def test_report_cards_keep_learners_without_number_or_site(spark):
+    rows = [(None, 7, 1, "90", 1, "a", None), (None, 7, 1, "90", 1, "a", None), (None, 7, None, "95", 1, None, None), (2, 7, 1, "20", 1, "a", None), (3, 7, 1, None, 1, "a", ""), (3, None, 1, "9", 1, "a", "")]
+    kept = []
+    got = Q.learner_report_cards(answers(spark, *rows), keep=lambda table: kept.append(table) or table.localCheckpoint())
+    assert {(r.userid, r.paperviewid, r.dn): (r.answers, r.best_score, r.passed, r.place, r.learners) for r in got.collect()} == {
+        (None, 7, None): (2, Decimal("95.0"), True, 1, 2), (2, 7, None): (1, Decimal("20.0"), False, 2, 2), (3, 7, ""): (1, None, None, None, 0)}
+    assert len(kept) == 2 and got.count() == 3
+
+
+def test_report_cards_pass_over_the_answers_once(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = answers(spark, (1, 7, 1, "90", 1, "a", "x"), (2, 7, 1, "80", 1, "a", "x"), (2, 7, 1, "80", 1, "a", "x"))
+    monkeypatch.setattr(Inputs, "answers", rows.mapInArrow(count, rows.schema))
+    assert sorted((r.userid, r.place) for r in JQ.learner_report_cards(spark, "made-up").collect()) == [(1, 1), (2, 2)]
+    assert read.value == 3
+
+
 def test_a_later_right_answer_closes_a_mistake(spark):
     rows = [(1, 1, 1, None, 0, "t1", "x"), (1, 1, 1, None, 1, "t2", "x"), (1, 1, 2, None, 1, "t1", "x"), (1, 1, 2, None, 0, "t1", "x"), (1, 1, 3, None, 0, None, "x"), (1, 1, 3, None, 0, None, "x"),
             (2, 1, 3, None, 0, None, "x"), (2, 1, 3, None, 1, "", "x"), (1, 1, 0, None, 0, "t1", "x")]
